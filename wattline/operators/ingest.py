@@ -7,6 +7,7 @@ ledger is written last, so a replay after a crash completes a keyed load without
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -41,8 +42,8 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     """Gate every landed batch of one feed and load the records of passing batches.
 
     ``mode="keyed"`` inserts only keys not yet stored, first write winning; ``mode="append"``
-    appends every record. Verdicts go to ``<workspace>/verdicts/<feed>``, records of rejected
-    batches to ``<workspace>/quarantine/<feed>`` and one ledger row per loaded batch to
+    appends every record. Verdicts go to ``<workspace>/verdicts/<feed>/run=<id>``, records of
+    rejected batches to ``<workspace>/quarantine/<feed>`` and one ledger row per loaded batch to
     ``<workspace>/load_ledger``.
     """
     spark = landings.sparkSession
@@ -50,8 +51,8 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     parsed = parse_records(records.join(landings.select("batch_key"), "batch_key", "left_semi"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
 
-    verdict_path = f"{workspace}/verdicts/{contract.feed}"
-    gate(contract, landings, parsed, lo, hi).write.mode("overwrite").parquet(verdict_path)
+    verdict_path = f"{workspace}/verdicts/{contract.feed}/run={uuid.uuid4().hex[:12]}"
+    gate(contract, landings, parsed, lo, hi).write.parquet(verdict_path)
     verdicts = spark.read.parquet(verdict_path)
 
     quarantine(verdicts, parsed).write.mode("append").parquet(f"{workspace}/quarantine/{contract.feed}")
