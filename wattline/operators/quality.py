@@ -26,10 +26,16 @@ def _is_valid(kind: str, text: Column) -> Column:
 
 
 def batch_metrics(contract: FeedContract, parsed: DataFrame) -> DataFrame:
-    """Per batch: record counts and, per contract field, the counts each check needs."""
+    """Per batch: record counts and, per contract field, the counts each check needs.
+
+    Records are parsed once and counted in two steps: first per (batch, key text), which also
+    yields the key repeats, then per batch. Both steps aggregate partially before their shuffle,
+    so a large batch is spread over many tasks and only small partial counts move.
+    """
     ok = F.col("parse_ok")
     fields = F.col("fields")
-    aggs = [F.count(F.lit(1)).alias("records"), F.count_if(~ok).alias("unparseable")]
+    aggs = [F.count(F.lit(1)).alias("records"), F.count_if(~ok).alias("unparseable"),
+            F.count_if(ok).alias("parsed")]
     for i, name in enumerate(contract.fields):
         text = field(fields, name)
         aggs.append(F.count_if(ok & F.map_contains_key(fields, F.lit(name))).alias(f"has_{i}"))
@@ -39,16 +45,16 @@ def batch_metrics(contract: FeedContract, parsed: DataFrame) -> DataFrame:
             aggs.append(F.count_if(bad).alias(f"bad_{i}"))
         if name in contract.essential:
             aggs.append(F.count_if(ok & (text.isNull() | (text == ""))).alias(f"null_{i}"))
-    per_batch = parsed.groupBy("batch_key").agg(*aggs)
-    copies = (
-        parsed.where(ok)
-        .groupBy("batch_key", *[field(fields, k).alias(f"k_{j}") for j, k in enumerate(contract.key)])
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("batch_key")
-        .agg(F.sum(F.col("count") - 1).alias("repeats"))
+    # An unparseable record has NULL key texts and so shares the all-NULL key group, but only
+    # parseable records count towards repeats; NULL texts compare equal, as in the gate's rule.
+    key = [F.when(ok, field(fields, k)).alias(f"k_{j}") for j, k in enumerate(contract.key)]
+    per_key = parsed.groupBy("batch_key", *key).agg(*aggs)
+    counts = [c for c in per_key.columns if c not in ("batch_key", "parsed")
+              and not c.startswith("k_")]
+    return per_key.groupBy("batch_key").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.sum(F.greatest(F.col("parsed") - 1, F.lit(0))).alias("repeats"),
     )
-    return per_batch.join(copies, "batch_key", "left")
 
 
 def _landed_metrics(contract: FeedContract, landings: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
 from wattline.operators import inventory, quality
 from wattline.operators.ingest import ingest, summary_frame
-from wattline.session import work_dir
+from wattline.session import settle, work_dir
 from wattline.sources.landing import documents, land_documents, read_documents
 from wattline.sources.records import parse_records
 from wattline.sources.tables import StoredTable, TableSet
@@ -29,7 +29,7 @@ def _landed(t: TableSet, contract: FeedContract) -> tuple[DataFrame, DataFrame]:
 
 def _verdicts(t: TableSet, contract: FeedContract) -> tuple[DataFrame, DataFrame, DataFrame]:
     landings, parsed = _landed(t, contract)
-    return landings, parsed, quality.gate(contract, landings, parsed)
+    return landings, parsed, settle(quality.gate(contract, landings, parsed), f"verdicts-{contract.feed}")
 
 
 def flatten_fuel_records(spark: SparkSession, root: str) -> DataFrame:
@@ -40,12 +40,17 @@ def flatten_retail_records(spark: SparkSession, root: str) -> DataFrame:
     return parse_records(TableSet(spark, root).retail_records).select("batch_key", "pos", "parse_ok", "fields")
 
 
+def _gate(spark: SparkSession, root: str, contract: FeedContract) -> DataFrame:
+    landings, parsed = _landed(TableSet(spark, root), contract)
+    return quality.gate(contract, landings, parsed).drop("feed")
+
+
 def fuel_batch_gate(spark: SparkSession, root: str) -> DataFrame:
-    return _verdicts(TableSet(spark, root), DAILY)[2].drop("feed")
+    return _gate(spark, root, DAILY)
 
 
 def retail_batch_gate(spark: SparkSession, root: str) -> DataFrame:
-    return _verdicts(TableSet(spark, root), MONTHLY)[2].drop("feed")
+    return _gate(spark, root, MONTHLY)
 
 
 def _both(t: TableSet, fn) -> DataFrame:
