@@ -43,10 +43,14 @@ def _join_cond(left: DataFrame, right: DataFrame, key, null_safe: bool):
 
 def absent_keys(rows: DataFrame, stored: DataFrame, key: tuple[str, ...], months=None,
                 null_safe: bool = False) -> DataFrame:
-    """Rows whose key is not stored. ``months`` restricts the stored side to touched partitions."""
+    """Rows whose key is not stored. ``months`` restricts the stored side to touched partitions.
+
+    A stored row's ``period_month`` is the month of its ``period``; rows whose month is NULL
+    are always compared, since their month is unknown.
+    """
     existing = stored.select(*key, "period_month")
     if months is not None:
-        existing = existing.where(F.col("period_month").isin(months))
+        existing = existing.where(F.col("period_month").isin(months) | F.col("period_month").isNull())
     existing = existing.select(*key).distinct()
     return rows.join(existing, _join_cond(rows, existing, key, null_safe), "left_anti")
 
