@@ -3,6 +3,10 @@ import tempfile
 
 import pytest
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package and test transports, so they need the repository on their path.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+
 from wattline.session import get_spark
 
 TABLES = ("landings", "fuel_records", "retail_records", "runs", "fuel_generation", "retail_sales")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +47,9 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     """
     spark = landings.sparkSession
     landings = landings.where(F.col("feed") == contract.feed)
+    # Parsing again for each step is cheaper than caching the field maps: the in-memory cache
+    # stores map columns row by row, and reading them back costs more than the parse.
     parsed = parse_records(records.join(landings.select("batch_key"), "batch_key", "left_semi"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
 
     verdict_path = f"{workspace}/verdicts/{contract.feed}/run={uuid.uuid4().hex[:12]}"
     gate(contract, landings, parsed, lo, hi).write.parquet(verdict_path)
@@ -65,7 +65,6 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
         new = append_rows(table, rows)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
-    parsed.unpersist()
 
     per_batch = new.groupBy("batch_key").agg(F.count(F.lit(1)).alias("inserted"))
     ledger = (

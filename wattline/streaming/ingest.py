@@ -18,6 +18,7 @@ from wattline.operators.ingest import ingest
 from wattline.operators.quality import gate
 from wattline.sources.landing import ZONE_SCHEMA, zone_landings, zone_records
 from wattline.sources.records import parse_records
+from wattline.session import settle
 from wattline.sources.tables import StoredTable
 
 
@@ -53,11 +54,12 @@ def stream_ingest(spark: SparkSession, contract: FeedContract, zone: str, checkp
     verdict_root = f"{workspace}/verdicts/{contract.feed}"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        docs = _unseen(batch.where(F.col("feed") == contract.feed), verdict_root).persist()
+        # Fixed before the gate writes its verdicts, which would otherwise hide these documents.
+        docs = settle(_unseen(batch.where(F.col("feed") == contract.feed), verdict_root),
+                      f"arrived-{contract.feed}")
         if not docs.isEmpty():
             ingest(contract, zone_landings(docs), zone_records(docs), table, workspace,
                    mode=mode, null_safe=null_safe)
-        docs.unpersist()
 
     _run(zone_stream(spark, zone, max_files), process, checkpoint)
 
@@ -67,13 +69,12 @@ def stream_verdicts(spark: SparkSession, zone: str, checkpoint: str, out: str,
     """Append one gate verdict per newly landed document of either feed to ``out``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        docs = _unseen(batch, out).persist()
+        docs = settle(_unseen(batch, out), "arrived")
         if not docs.isEmpty():
             for contract in FEEDS.values():
                 mine = docs.where(F.col("feed") == contract.feed)
                 verdicts = gate(contract, zone_landings(mine), parse_records(zone_records(mine)))
                 verdicts.select("feed", "batch_key", "passed", "failed_check", "records").write.mode(
                     "append").parquet(out)
-        docs.unpersist()
 
     _run(zone_stream(spark, zone, max_files), process, checkpoint)
