@@ -1,8 +1,11 @@
-"""Every job with reference SQL returns the same rows, columns and types as that SQL in DuckDB."""
+"""Every job with reference SQL returns the same rows, columns and types as that SQL in DuckDB,
+on the sf0.01 tables and on the small tables with nulls, repeated rows and repeated keys."""
 
+import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import TABLES, data_dir
 from wattline.plans import analytics, feeds, history
 from wattline.plans.reference_sql import reference_sql
 
@@ -17,9 +20,21 @@ def test_every_sql_has_a_job():
     assert set(reference_sql()) == set(JOBS)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    root = data_dir(request.param)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    yield root, con
+    con.close()
+
+
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_sql(spark, sf001, duck001, name):
-    df = JOBS[name](spark, sf001)
-    rel = duck001.sql(reference_sql()[name])
+def test_job_matches_sql(spark, folder, name):
+    root, con = folder
+    df = JOBS[name](spark, root)
+    rel = con.sql(reference_sql()[name])
     assert [f.name for f in df.schema.fields] == rel.columns
-    assert_same_rows(df.collect(), rel.fetchall(), name)
+    assert_same_rows(df.collect(), rel.fetchall(), f"{name} in {root}")

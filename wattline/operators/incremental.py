@@ -63,3 +63,19 @@ def run_span(runs: DataFrame, prefix: str = INGEST_PREFIX) -> tuple[Column, Colu
     """First and last logical date of the flows with ``prefix``, as scalar subqueries."""
     dated = run_dates(runs.where(F.col("flow").startswith(prefix)))
     return (dated.agg(F.min("logical_date")).scalar(), dated.agg(F.max("logical_date")).scalar())
+
+
+def run_health(runs: DataFrame) -> DataFrame:
+    """Per (flow, run_type): runs, succeeded, failed and unfinished runs (no end time yet), and
+    the longest and mean duration in whole seconds of the finished ones, so a failing or slowing
+    flow shows before its gaps pile up."""
+    finished = F.col("end_ts").isNotNull()
+    seconds = F.when(finished, F.col("end_ts").cast("long") - F.col("start_ts").cast("long"))
+    return runs.groupBy("flow", "run_type").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("state") == "success").alias("succeeded"),
+        F.count_if(F.col("state") == "failed").alias("failed"),
+        F.count_if(~finished).alias("unfinished"),
+        F.max(seconds).alias("max_duration_s"),
+        F.avg(seconds).alias("avg_duration_s"),
+    )

@@ -79,3 +79,7 @@ def backfill_missing_days(spark: SparkSession, root: str, start=None, end=None)
     lo, hi = incremental.run_span(t.runs)
     return backfill(spark, t.landings, t.fuel_records, ledger, table, ws,
                     lo if start is None else start, hi if end is None else end)
+
+
+def run_health(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.run_health(TableSet(spark, root).runs)
