@@ -1,8 +1,10 @@
 """One ingestion run of a feed: parse, gate, set aside rejects, load, count and record.
 
-All batches of a run are handled by one set of jobs; only counts reach the driver. Verdicts,
-rejected records and ledger entries are written as tables next to the stored table, and the
-ledger is written last, so a replay after a crash completes a keyed load without duplicates.
+All batches of a run are handled by one set of jobs; only counts reach the driver. Each record
+text is parsed once, into a staging table of plain columns that the gate, the set-aside and the
+load all read. Verdicts, rejected records and ledger entries are written as tables next to the
+stored table, and the ledger is written last, so a replay after a crash completes a keyed load
+without duplicates.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from wattline.contracts import LOAD_LEDGER_SCHEMA, FeedContract
 from wattline.operators.loads import LoadCounts, append_rows, insert_if_absent
 from wattline.operators.normalize import normalize
-from wattline.operators.quality import gate, passing_records, quarantine
+from wattline.operators.quality import gate, passing_records, quarantine, record_checks
 from wattline.sources.records import parse_records
 from wattline.sources.tables import StoredTable
 
@@ -27,12 +29,25 @@ class IngestResult:
     counts: LoadCounts
 
 
+def stage(contract: FeedContract, parsed: DataFrame) -> DataFrame:
+    """One narrow row per parsed record: its position and text, the check flags the gate counts,
+    and the record mapped to stored columns. Written once, it lets the gate, the set-aside of
+    rejected records and the load read plain columns instead of parsing every record again."""
+    checked = parsed.select("batch_key", "pos", "record", "parse_ok", "fields",
+                            *record_checks(contract))
+    return normalize(contract, checked, keep=tuple(c for c in checked.columns if c != "fields"))
+
+
 def mapped_passing(contract: FeedContract, landings: DataFrame, parsed: DataFrame,
                    verdicts: DataFrame) -> DataFrame:
-    """Stored rows of every record of a passing batch, with batch_key, pos and fetched_at."""
+    """Stored rows of every record of a passing batch, with batch_key, pos and fetched_at.
+    ``parsed`` is either parsed records or their staged form."""
     passing = passing_records(verdicts, parsed).join(
         landings.select("batch_key", "fetched_at"), "batch_key")
-    return normalize(contract, passing, keep=("batch_key", "pos", "fetched_at"))
+    keep = ("batch_key", "pos", "fetched_at")
+    if "fields" not in passing.columns:
+        return passing.select(*[f.name for f in contract.schema.fields], *keep)
+    return normalize(contract, passing, keep=keep)
 
 
 def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, table: StoredTable,
@@ -47,11 +62,14 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     """
     spark = landings.sparkSession
     landings = landings.where(F.col("feed") == contract.feed)
-    # Parsing again for each step is cheaper than caching the field maps: the in-memory cache
-    # stores map columns row by row, and reading them back costs more than the parse.
+    run = uuid.uuid4().hex[:12]
     parsed = parse_records(records.join(landings.select("batch_key"), "batch_key", "left_semi"))
+    # Records are parsed once, into a written staging table that every later step reads.
+    staged_path = f"{workspace}/staged/{contract.feed}/run={run}"
+    stage(contract, parsed).write.parquet(staged_path)
+    parsed = spark.read.parquet(staged_path)
 
-    verdict_path = f"{workspace}/verdicts/{contract.feed}/run={uuid.uuid4().hex[:12]}"
+    verdict_path = f"{workspace}/verdicts/{contract.feed}/run={run}"
     gate(contract, landings, parsed, lo, hi).write.parquet(verdict_path)
     verdicts = spark.read.parquet(verdict_path)
 

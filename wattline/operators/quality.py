@@ -25,32 +25,49 @@ def _is_valid(kind: str, text: Column) -> Column:
     return _VALID[kind](text)
 
 
-def batch_metrics(contract: FeedContract, parsed: DataFrame) -> DataFrame:
-    """Per batch: record counts and, per contract field, the counts each check needs.
-
-    Records are parsed once and counted in two steps: first per (batch, key text), which also
-    yields the key repeats, then per batch. Both steps aggregate partially before their shuffle,
-    so a large batch is spread over many tasks and only small partial counts move.
-    """
+def record_checks(contract: FeedContract) -> list[Column]:
+    """Per-record check flags over a parsed record's field map, named as the gate counts them:
+    ``k_<j>`` key texts (NULL for an unparseable record), and per contract field ``has_<i>``
+    (the key occurs), ``bad_<i>`` (a typed field holds an invalid value) and ``null_<i>`` (an
+    essential field is absent, null or empty)."""
     ok = F.col("parse_ok")
     fields = F.col("fields")
-    aggs = [F.count(F.lit(1)).alias("records"), F.count_if(~ok).alias("unparseable"),
-            F.count_if(ok).alias("parsed")]
+    cols = [F.when(ok, field(fields, k)).alias(f"k_{j}") for j, k in enumerate(contract.key)]
     for i, name in enumerate(contract.fields):
         text = field(fields, name)
-        aggs.append(F.count_if(ok & F.map_contains_key(fields, F.lit(name))).alias(f"has_{i}"))
+        cols.append((ok & F.map_contains_key(fields, F.lit(name))).alias(f"has_{i}"))
         kind = contract.typed.get(name)
         if kind:
-            bad = ok & text.isNotNull() & (text != "") & ~_is_valid(kind, text)
-            aggs.append(F.count_if(bad).alias(f"bad_{i}"))
+            cols.append((ok & text.isNotNull() & (text != "") & ~_is_valid(kind, text)).alias(f"bad_{i}"))
         if name in contract.essential:
-            aggs.append(F.count_if(ok & (text.isNull() | (text == ""))).alias(f"null_{i}"))
+            cols.append((ok & (text.isNull() | (text == ""))).alias(f"null_{i}"))
+    return cols
+
+
+def with_checks(contract: FeedContract, parsed: DataFrame) -> DataFrame:
+    """Parsed records with their check flags; records that already carry them pass unchanged."""
+    if "has_0" in parsed.columns:
+        return parsed
+    return parsed.select("batch_key", "parse_ok", *record_checks(contract))
+
+
+def batch_metrics(contract: FeedContract, parsed: DataFrame) -> DataFrame:
+    """Per batch: record counts and, per contract field, the counts each check needs.
+
+    Records are counted in two steps: first per (batch, key text), which also yields the key
+    repeats, then per batch. Both steps aggregate partially before their shuffle, so a large
+    batch is spread over many tasks and only small partial counts move.
+    """
+    checked = with_checks(contract, parsed)
+    ok = F.col("parse_ok")
+    flags = [c for c in checked.columns if c.startswith(("has_", "bad_", "null_"))]
+    aggs = [F.count(F.lit(1)).alias("records"), F.count_if(~ok).alias("unparseable"),
+            F.count_if(ok).alias("parsed"), *[F.count_if(F.col(c)).alias(c) for c in flags]]
     # An unparseable record has NULL key texts and so shares the all-NULL key group, but only
     # parseable records count towards repeats; NULL texts compare equal, as in the gate's rule.
-    key = [F.when(ok, field(fields, k)).alias(f"k_{j}") for j, k in enumerate(contract.key)]
-    per_key = parsed.groupBy("batch_key", *key).agg(*aggs)
-    counts = [c for c in per_key.columns if c not in ("batch_key", "parsed")
-              and not c.startswith("k_")]
+    keys = [f"k_{j}" for j in range(len(contract.key))]
+    per_key = checked.groupBy("batch_key", *keys).agg(*aggs)
+    counts = ["records", "unparseable", *flags]
     return per_key.groupBy("batch_key").agg(
         *[F.sum(c).alias(c) for c in counts],
         F.sum(F.greatest(F.col("parsed") - 1, F.lit(0))).alias("repeats"),

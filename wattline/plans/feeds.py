@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
 from wattline.operators import inventory, quality
-from wattline.operators.ingest import ingest, summary_frame
+from wattline.operators.ingest import ingest, stage, summary_frame
 from wattline.session import settle, work_dir
 from wattline.sources.landing import documents, land_documents, read_documents
 from wattline.sources.records import parse_records
@@ -27,8 +27,17 @@ def _landed(t: TableSet, contract: FeedContract) -> tuple[DataFrame, DataFrame]:
     return landings, parse_records(records)
 
 
-def _verdicts(t: TableSet, contract: FeedContract) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _verdicts(t: TableSet, contract: FeedContract, staged: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landings, records and verdicts, for jobs that read the records again after the gate.
+
+    The verdicts (one row per batch) are written and read back, so joining them onto the
+    records plans without the gate's lineage. With ``staged`` the records are also written once
+    as plain columns (check flags and stored columns), which pays off for jobs that map the
+    records again after the gate; a job that only sets records aside reads the parse again.
+    """
     landings, parsed = _landed(t, contract)
+    if staged:
+        parsed = settle(stage(contract, parsed), f"staged-{contract.feed}")
     return landings, parsed, settle(quality.gate(contract, landings, parsed), f"verdicts-{contract.feed}")
 
 
@@ -70,7 +79,7 @@ def duplicate_key_offenders(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
     def one(t, c):
-        _, parsed, verdicts = _verdicts(t, c)
+        _, parsed, verdicts = _verdicts(t, c, staged=False)
         return quality.quarantine(verdicts, parsed)
     return _both(TableSet(spark, root), one)
 
