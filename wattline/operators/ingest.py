@@ -58,7 +58,7 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     ``mode="keyed"`` inserts only keys not yet stored, first write winning; ``mode="append"``
     appends every record. Verdicts go to ``<workspace>/verdicts/<feed>/run=<id>``, records of
     rejected batches to ``<workspace>/quarantine/<feed>`` and one ledger row per loaded batch to
-    ``<workspace>/load_ledger``.
+    ``<workspace>/load_ledger/<table>``, so runs of different feeds never write one folder.
     """
     spark = landings.sparkSession
     landings = landings.where(F.col("feed") == contract.feed)
@@ -93,7 +93,8 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
                 F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
                 F.current_timestamp().alias("loaded_at"))
     )
-    ledger.select(*LOAD_LEDGER_SCHEMA.names).write.mode("append").parquet(f"{workspace}/load_ledger")
+    ledger.select(*LOAD_LEDGER_SCHEMA.names).write.mode("append").parquet(
+        f"{workspace}/load_ledger/{contract.table_name}")
 
     attempted = verdicts.where("passed").agg(F.sum("records")).first()[0] or 0
     inserted = new.count()

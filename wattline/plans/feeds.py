@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,12 +179,21 @@ def retail_keyed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return sales.read()
 
 
+def _side_by_side(*runs):
+    """Run independent feed loads at the same time, as two branches of one run: their jobs
+    share the cluster instead of waiting for each other. Each writes only its own folders."""
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        futures = [pool.submit(run) for run in runs]
+        return [f.result() for f in futures]
+
+
 def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     ws = work_dir(spark, "ingestion_summary")
     gen, sales = _tables(spark, t, ws)
-    fuel = ingest(DAILY, t.landings, t.fuel_records, gen, ws, mode="keyed")
-    retail = ingest(MONTHLY, t.landings, t.retail_records, sales, ws, mode="append")
+    fuel, retail = _side_by_side(
+        lambda: ingest(DAILY, t.landings, t.fuel_records, gen, ws, mode="keyed"),
+        lambda: ingest(MONTHLY, t.landings, t.retail_records, sales, ws, mode="append"))
     return summary_frame(spark, [fuel.counts, retail.counts])
 
 
@@ -192,11 +203,10 @@ def daily_run(spark: SparkSession, root: str, append_sales: bool = False) -> Dat
     t = TableSet(spark, root)
     ws = work_dir(spark, "daily_run")
     gen, sales = _tables(spark, t, ws)
-    fuel = ingest(DAILY, t.landings, t.fuel_records, gen, ws, mode="keyed")
-    if append_sales:
-        retail = ingest(MONTHLY, t.landings, t.retail_records, sales, ws, mode="append")
-    else:
-        retail = ingest(MONTHLY, t.landings, t.retail_records, sales, ws, mode="keyed", null_safe=True)
+    sales_mode = {"mode": "append"} if append_sales else {"mode": "keyed", "null_safe": True}
+    fuel, retail = _side_by_side(
+        lambda: ingest(DAILY, t.landings, t.fuel_records, gen, ws, mode="keyed"),
+        lambda: ingest(MONTHLY, t.landings, t.retail_records, sales, ws, **sales_mode))
     quality.audit_report({"fuel_generation": gen.read(), "retail_sales": sales.read()}).write.parquet(f"{ws}/audit")
     summary_frame(spark, [fuel.counts, retail.counts]).write.parquet(f"{ws}/summary")
     cols = ["feed", "batch_key", "passed", "failed_check", "records"]
