@@ -10,6 +10,7 @@ restart resume after the last committed micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,22 @@ def _unseen(docs: DataFrame, verdict_root: str) -> DataFrame:
     spark = docs.sparkSession
     try:
         seen = spark.read.parquet(verdict_root).select("batch_key")
-    except Exception:  # no verdict written yet
+    except AnalysisException:
         return docs
     return docs.join(seen, "batch_key", "left_anti")
 
 
+def _arrived(batch: DataFrame, verdict_root: str, name: str) -> DataFrame:
+    """The micro-batch's documents that have no verdict yet.
+
+    Their keys (one short row per document) are written before anything else, because the
+    verdicts this micro-batch writes would otherwise hide its own documents when later steps
+    read the micro-batch again; the documents themselves are re-read from the landing zone.
+    """
+    keys = settle(_unseen(batch.select("batch_key"), verdict_root), name)
+    return batch.join(keys, "batch_key", "left_semi")
+
+
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -54,9 +66,8 @@ def stream_ingest(spark: SparkSession, contract: FeedContract, zone: str, checkp
     verdict_root = f"{workspace}/verdicts/{contract.feed}"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        # Fixed before the gate writes its verdicts, which would otherwise hide these documents.
-        docs = settle(_unseen(batch.where(F.col("feed") == contract.feed), verdict_root),
-                      f"arrived-{contract.feed}")
+        docs = _arrived(batch.where(F.col("feed") == contract.feed), verdict_root,
+                        f"arrived-{contract.feed}")
         if not docs.isEmpty():
             ingest(contract, zone_landings(docs), zone_records(docs), table, workspace,
                    mode=mode, null_safe=null_safe)
@@ -69,7 +80,7 @@ def stream_verdicts(spark: SparkSession, zone: str, checkpoint: str, out: str,
     """Append one gate verdict per newly landed document of either feed to ``out``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        docs = settle(_unseen(batch, out), "arrived")
+        docs = _arrived(batch, out, "arrived")
         if not docs.isEmpty():
             for contract in FEEDS.values():
                 mine = docs.where(F.col("feed") == contract.feed)
