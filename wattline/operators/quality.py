@@ -82,7 +82,7 @@ def _landed_metrics(contract: FeedContract, landings: DataFrame, parsed: DataFra
     return joined.fillna(0, subset=counts)
 
 
-def _checks(contract: FeedContract) -> list[tuple[str, str | None, Column, Column]]:
+def _gate_checks(contract: FeedContract) -> list[tuple[str, str | None, Column, Column]]:
     """(check, field, actual, passed) in gate order."""
     records = F.col("records")
     out = [
@@ -107,7 +107,7 @@ def gate(contract: FeedContract, landings: DataFrame, parsed: DataFrame,
     records)``, where ``failed_check`` is the first failing check in gate order."""
     contract = _bounded(contract, lo, hi)
     metrics = _landed_metrics(contract, landings, parsed)
-    failed = F.coalesce(*[F.when(~passed, F.lit(name)) for name, _, _, passed in _checks(contract)])
+    failed = F.coalesce(*[F.when(~passed, F.lit(name)) for name, _, _, passed in _gate_checks(contract)])
     return metrics.select(
         "batch_key",
         failed.isNull().alias("passed"),
@@ -125,7 +125,7 @@ def check_report(contract: FeedContract, landings: DataFrame, parsed: DataFrame,
     rows = F.array(*[
         F.struct(F.lit(name).alias("check"), F.lit(fname).cast("string").alias("field"),
                  actual.cast("bigint").alias("actual"), passed.alias("passed"))
-        for name, fname, actual, passed in _checks(contract)
+        for name, fname, actual, passed in _gate_checks(contract)
     ])
     return metrics.select("feed", "batch_key", F.inline(rows))
 
