@@ -4,7 +4,7 @@ A template is text with ``{{ expression }}`` and the blocks ``for``, ``if``/``el
 ``generation``, which marks what a model learns to write. It is parsed into a syntax tree, constant
 parts are evaluated once, and the rest becomes closures. Expressions know names, constants,
 ``a.b`` and ``a['b']`` as items of mappings, comparisons, ``and``/``or``/``not``, ``+``, choices and
-the filters below; nothing in a template can reach Python attributes or functions.
+the filters below, which apply to all that stands before them; nothing in a template can reach Python attributes or functions.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ END_ID = 0
 #: About so many pieces are packed together.
 GROUP_PIECES = 20_000
 #: Words whose ids a task remembers.
-WORDS_KEPT = 700_000
+WORDS_KEPT = 500_000
 
 
 class WordTokens:
