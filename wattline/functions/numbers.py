@@ -38,19 +38,15 @@ def safe_ratio(a: str, b: str, scale: int = 4) -> Column:
     ties away from zero; NULL when ``b`` is NULL or zero.
 
     Spark rounds a decimal quotient to a fixed scale before ROUND sees it, which can move a value
-    across a rounding tie, so the quotient is formed with exact integer division instead. A
-    quotient too large for a long falls back to the decimal division.
+    across a rounding tie. So the whole part comes from an integer division, and only the rest is
+    scaled, rounded by another integer division, and added.
     """
     factor = 10 ** scale
-    exact = (
-        f"cast(sign({a}) * sign({b}) as int)"
-        f" * ((abs({a}) * {2 * factor} + abs({b})) div (2 * abs(nullif({b}, 0))))"
-        f" * {1 / factor:.{scale}f}"
-    )
-    fits = f"abs(cast({a} as double)) < abs(cast({b} as double)) * 5e14"
-    rounded = f"round({a} / nullif({b}, 0), {scale})"
+    by = f"abs(nullif({b}, 0))"
+    rest = f"((abs({a}) % {by}) * {2 * factor} + {by}) div (2 * {by})"
     return F.expr(
-        f"cast(CASE WHEN {b} = 0 THEN NULL WHEN {fits} THEN {exact} ELSE {rounded} END"
+        f"cast(cast(sign({a}) * sign({b}) as int)"
+        f" * (cast(abs({a}) div {by} as decimal(19,0)) + {rest} * {1 / factor:.{scale}f})"
         f" as decimal({21 + scale},{scale}))"
     )
 

@@ -2,8 +2,8 @@
 
 ``insert_if_absent`` is the keyed load: among candidate rows sharing a key the first write wins
 (earliest landing, then smallest batch key, then smallest position), and keys already stored
-are skipped, so a rerun or a replay after a crash inserts nothing twice. ``append_rows`` is the
-plain append. Both read only the stored months a batch touches.
+are skipped, so a rerun or a replay after a crash inserts nothing twice. It reads only the stored
+months a batch touches.
 """
 
 from __future__ import annotations
@@ -69,24 +69,18 @@ class LoadCounts:
     current: int
 
 
-def insert_if_absent(table: StoredTable, candidates: DataFrame, key: tuple[str, ...],
+def insert_if_absent(table: StoredTable, candidates: DataFrame, key: tuple[str, ...], kept: str,
                      null_safe: bool = False) -> DataFrame:
     """Append the winning row of every key not yet stored and return the inserted rows, with
     ``batch_key`` and ``pos``, so callers can count them per batch.
 
-    The rows to insert are checkpointed before the append: recomputing them afterwards would
-    anti-join against a table that already holds them.
+    The rows to insert are written to the folder ``kept`` before the append: recomputing them
+    afterwards would anti-join against a table that already holds them.
     """
     winners = first_per_key(candidates, key).persist(StorageLevel.MEMORY_AND_DISK)
     months = touched_months(winners)
-    new = absent_keys(winners, table.read(), key, months, null_safe).checkpoint()
+    absent_keys(winners, table.read(), key, months, null_safe).write.parquet(kept)
     winners.unpersist()
+    new = table.spark.read.parquet(kept)
     table.append(new)
     return new
-
-
-def append_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """Append every row, with no key and no deduplication; return the appended rows."""
-    rows = rows.checkpoint()
-    table.append(rows)
-    return rows

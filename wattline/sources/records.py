@@ -2,11 +2,8 @@
 
 Spark's JSON reader renders a number it parses as a double or a plain decimal, so ``1281.200``
 would come back as ``1281.2`` and ``1e3`` as ``1000.0``. Field texts must keep what the feed
-wrote, so number literals that directly follow a key are first quoted with a regular
-expression; ``from_json`` with an explicit ``map<string,string>`` schema then returns every value
-as written. A record whose rewrite does not parse (a string that merely looks like a key and a
-number) is parsed as written instead, and records with nested objects or arrays are not
-rewritten at all, so nested values keep their JSON text.
+wrote, so number literals of top-level fields are quoted first; ``from_json`` with an explicit
+``map<string,string>`` schema then returns every value as written, and nested values as JSON text.
 """
 
 from __future__ import annotations
@@ -16,27 +13,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELD_MAP = T.MapType(T.StringType(), T.StringType())
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A quote not preceded by a backslash ends a key; a JSON number literal follows the colon and is
-# itself followed by the next member or the end of the object.
-_KEYED_NUMBER = (
-    r'(?<!\\)("\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-)
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _nested(depth: int) -> str:
+    """An object or array that holds others down to ``depth``."""
+    inside = rf"[^\"\[\]{{}}]++|{_STRING}" + (f"|{_nested(depth - 1)}" if depth else "")
+    return rf"[\[{{](?:{inside})*+[\]}}]"
+
+
+# Each match starts where the last one ended, passes over whole strings and nested values, and ends
+# with a number that is the whole value of a field.
+_PASSED = rf"(?:[^\"\[\]{{}}0-9-]++|{_STRING}|{_nested(3)})*+"
+_FIELD_NUMBER = rf"(?s)(^\s*\{{{_PASSED}|(?!^)\G{_PASSED})({_NUMBER})(?=\s*[,}}])"
+_END = "end of record"
 
 
 def _field_map(record: Column) -> Column:
-    flat = ~F.substring(record, 2, 1 << 30).contains("{") & ~record.contains("[")
-    quoted = F.regexp_replace(record, F.lit(_KEYED_NUMBER), F.lit('$1"$2"'))
-    plain = F.from_json(record, FIELD_MAP)
-    parsed = F.when(flat, F.coalesce(F.from_json(quoted, FIELD_MAP), plain)).otherwise(plain)
-    # The reader stops after the first complete value; anything but white space after the
-    # closing brace means the text is not one JSON object.
-    return F.when(record.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
+    quoted = F.regexp_replace(record, F.lit(_FIELD_NUMBER), F.lit('$1"$2"'))
+    # The reader stops after the first complete value. The text is one object only if an array of
+    # it and an end mark has just these two elements.
+    both = F.from_json(F.concat(F.lit("["), quoted, F.lit(',{"' + _END + '":""}]')), T.ArrayType(FIELD_MAP), STRICT)
+    one = (F.size(both) == 2) & F.map_contains_key(F.get(both, F.lit(1)), F.lit(_END))
+    return F.when(record.rlike(r"^\s*\{") & one, F.get(both, F.lit(0)))
 
 
 def records_of(records: DataFrame) -> DataFrame:
-    """Distinct landed records: rows equal in (batch_key, pos) are copies, so one is kept."""
-    return records.select("batch_key", "pos", "record").dropDuplicates(["batch_key", "pos"])
+    """Distinct landed records: rows equal in (batch_key, pos) are copies, so one is kept.
+
+    All records of a batch are brought together once, which later steps per batch rely on too.
+    """
+    return records.select("batch_key", "pos", "record").repartition("batch_key").distinct()
 
 
 def parse_records(records: DataFrame, distinct: bool = True) -> DataFrame:

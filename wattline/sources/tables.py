@@ -60,13 +60,16 @@ class StoredTable:
             return new
         return self.spark.read.parquet(self.seed).select(*names).unionByName(new)
 
+    def _by_partition(self, df: DataFrame) -> DataFrame:
+        """Rows of one partition value together, so a load writes few files per partition; large
+        partitions are split by size."""
+        return df.select(*[f.name for f in self.schema.fields]).hint("rebalance", *self.partition_by)
+
     def append(self, df: DataFrame) -> None:
-        names = [f.name for f in self.schema.fields]
-        df.select(*names).write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
+        self._by_partition(df).write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table; the seed is dropped from reads."""
-        names = [f.name for f in self.schema.fields]
-        (df.select(*names).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._by_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*self.partition_by).parquet(self.location))
         self.seed = None

@@ -3,14 +3,14 @@
 The landing zone is a folder of Parquet files with one row per landed document, its records
 held in an array, so a document is never split across micro-batches. A file stream over the
 zone drives ``foreachBatch``: each micro-batch is gated and loaded exactly like a batch run.
-There is no watermark and no streaming state, so documents for old days still load; the keyed
-load and the verdict table make a replayed micro-batch a no-op, and the checkpoint makes a
-restart resume after the last committed micro-batch.
+There is no watermark and no streaming state, so documents for old days still load. A micro-batch
+takes all documents that wait, so the earliest fetched still wins a key. One that broke off is
+replayed with the same documents: it overwrites the verdicts and rejected records it had written
+and inserts what is still missing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,36 +19,11 @@ from wattline.operators.ingest import ingest
 from wattline.operators.quality import gate
 from wattline.sources.landing import ZONE_SCHEMA, zone_landings, zone_records
 from wattline.sources.records import parse_records
-from wattline.session import settle
 from wattline.sources.tables import StoredTable
 
 
-def zone_stream(spark: SparkSession, zone: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ZONE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(zone)
-
-
-def _unseen(docs: DataFrame, verdict_root: str) -> DataFrame:
-    """Documents without a verdict yet, so a replayed micro-batch is not applied twice."""
-    spark = docs.sparkSession
-    try:
-        seen = spark.read.parquet(verdict_root).select("batch_key")
-    except AnalysisException:
-        return docs
-    return docs.join(seen, "batch_key", "left_anti")
-
-
-def _arrived(batch: DataFrame, verdict_root: str, name: str) -> DataFrame:
-    """The micro-batch's documents that have no verdict yet.
-
-    Their keys (one short row per document) are written before anything else, because the
-    verdicts this micro-batch writes would otherwise hide its own documents when later steps
-    read the micro-batch again; the documents themselves are re-read from the landing zone.
-    """
-    keys = settle(_unseen(batch.select("batch_key"), verdict_root), name)
-    return batch.join(keys, "batch_key", "left_semi")
+def zone_stream(spark: SparkSession, zone: str) -> DataFrame:
+    return spark.readStream.schema(ZONE_SCHEMA).parquet(zone)
 
 
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
@@ -60,32 +35,32 @@ def _run(stream: DataFrame, process, checkpoint: str) -> None:
 
 
 def stream_ingest(spark: SparkSession, contract: FeedContract, zone: str, checkpoint: str,
-                  table: StoredTable, workspace: str, mode: str = "keyed", null_safe: bool = False,
-                  max_files: int | None = None) -> None:
-    """Ingest every document of the zone not yet processed, then stop; call again to resume."""
-    verdict_root = f"{workspace}/verdicts/{contract.feed}"
+                  table: StoredTable, workspace: str, null_safe: bool = False) -> None:
+    """Ingest every document of the zone not yet processed, then stop; call again to resume.
+
+    Loads are keyed; a plain append could not be replayed without repeating rows.
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        docs = _arrived(batch.where(F.col("feed") == contract.feed), verdict_root,
-                        f"arrived-{contract.feed}")
+        docs = batch.where(F.col("feed") == contract.feed)
         if not docs.isEmpty():
             ingest(contract, zone_landings(docs), zone_records(docs), table, workspace,
-                   mode=mode, null_safe=null_safe)
+                   null_safe=null_safe, count_rows=False)
 
-    _run(zone_stream(spark, zone, max_files), process, checkpoint)
+    _run(zone_stream(spark, zone), process, checkpoint)
 
 
-def stream_verdicts(spark: SparkSession, zone: str, checkpoint: str, out: str,
-                    max_files: int | None = None) -> None:
-    """Append one gate verdict per newly landed document of either feed to ``out``."""
+def stream_verdicts(spark: SparkSession, zone: str, checkpoint: str, out: str) -> None:
+    """Write one gate verdict per newly landed document of either feed to ``out``, in a folder
+    for each micro-batch."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        docs = _arrived(batch, out, "arrived")
-        if not docs.isEmpty():
-            for contract in FEEDS.values():
-                mine = docs.where(F.col("feed") == contract.feed)
-                verdicts = gate(contract, zone_landings(mine), parse_records(zone_records(mine)))
-                verdicts.select("feed", "batch_key", "passed", "failed_check", "records").write.mode(
-                    "append").parquet(out)
-
-    _run(zone_stream(spark, zone, max_files), process, checkpoint)
+        found = None
+        for contract in FEEDS.values():
+            mine = batch.where(F.col("feed") == contract.feed)
+            verdicts = gate(contract, zone_landings(mine), parse_records(zone_records(mine))).select(
+                "feed", "batch_key", "passed", "failed_check", "records")
+            found = verdicts if found is None else found.unionByName(verdicts)
+        found.write.mode("overwrite").parquet(f"{out}/micro_batch={epoch_id}")
+
+    _run(zone_stream(spark, zone), process, checkpoint)
