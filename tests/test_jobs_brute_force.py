@@ -213,3 +213,88 @@ def test_daily_run_verdicts(spark, case):
     want = [(feed, b, *v) for feed in verdicts for b, v in verdicts[feed].items()]
     got = feeds.daily_run(spark, root).select("feed", "batch_key", "passed", "failed_check", "records")
     assert_same_rows(got.collect(), want, f"daily run in {folder}")
+
+
+def test_revision_history(spark, case):
+    folder, root, t, verdicts = case
+    key, offers = DAILY.stored_key, {}
+    fetched = {l["batch_key"]: l["fetched_at"] for l in t["landings"]}
+    for b, p, row in _passing_rows(DAILY, t, "fuel_records", verdicts["daily_fuel"]):
+        offers.setdefault(tuple(row[c] for c in key), []).append((fetched[b], b, p, row["value"]))
+    want = []
+    for row in brute.keyed_load(DAILY, t["landings"], t["fuel_records"], t["fuel_generation"]):
+        k, stored = tuple(row[c] for c in key), row["value"]
+        own = offers.get(k, [])
+        newest = max(own, key=lambda o: o[:3])[3] if own else None
+        want.append((*k, stored, len({o[1] for o in own}), len({o[3] for o in own} - {None}), newest,
+                     not own or stored is not None and stored == newest))
+    assert_same_rows(feeds.revision_history(spark, root).collect(), want, f"revision history in {folder}")
+
+
+def test_late_arrival_profile(spark, case):
+    folder, root, t, _ = case
+    key = DAILY.stored_key
+    loaded = {tuple(r[k] for k in key): r["value"] for r in
+              brute.keyed_load(DAILY, t["landings"], t["fuel_records"], t["fuel_generation"])}
+    asked = {l["batch_key"]: l for l in t["landings"] if l["feed"] == "daily_fuel"}
+    counts = {}
+    for (b, _), text in brute.distinct_records(t["fuel_records"]).items():
+        fields = brute.parse(text)
+        if b not in asked or not fields or not fields.get("period") or not brute.valid("day", fields["period"]):
+            continue
+        day, requested = dt.date.fromisoformat(fields["period"]), dt.date.fromisoformat(asked[b]["req_start"])
+        if day < requested:
+            k = day, fields.get("respondent"), fields.get("fueltype"), fields.get("timezone")
+            value = brute.to_decimal(fields["value"]) if fields.get("value") else None
+            own = counts.setdefault((asked[b]["shard"], (requested - day).days), [0, 0])
+            own[0] += 1
+            own[1] += None not in k and k in loaded and value is not None and value != loaded[k]
+    got = feeds.late_arrival_profile(spark, root).collect()
+    assert_same_rows(got, [(*k, *v) for k, v in counts.items()], f"late arrivals in {folder}")
+
+
+def test_unloaded_days(spark, case):
+    folder, root, t, verdicts = case
+    runs = {}
+    for r in brute.rows(root, "runs"):
+        if r["flow"].startswith("ingest_"):
+            runs.setdefault((r["flow"], dt.date.fromisoformat(r["execution_date"][:10])), []).append(r["state"])
+    first, last = (pick(d for _, d in runs) for pick in (min, max))
+    want = []
+    for flow in {f for f, _ in runs}:
+        for n in range((last - first).days + 1):
+            day = first + dt.timedelta(n)
+            target = day - dt.timedelta(1)
+            docs = [l for l in t["landings"] if (l["feed"], l["shard"], l["req_start"]) == ("daily_fuel", flow[7:], str(target))]
+            found = [(l["http_status"], *verdicts["daily_fuel"][l["batch_key"]]) for l in docs]
+            states = runs.get((flow, day))
+            if any(passed for _, passed, _, _ in found) or {"running", "queued"} & {*(states or ())}:
+                continue
+            reason = ("rejected" if any(s == 200 and n for s, _, _, n in found) else "empty" if any(s == 200 for s, *_ in found)
+                      else "fetch_failed" if docs else "no_document" if states else "never_run")
+            want.append((flow, day, target, len(docs), reason))
+    assert_same_rows(feeds.unloaded_days(spark, root).collect(), want, f"unloaded days in {folder}")
+
+
+def test_failure_alerts_agree_with_the_check_report(spark, case):
+    folder, root, t, verdicts = case
+    alerts = {r.batch_key: r for r in feeds.failure_alerts(spark, root).collect()}
+    assert {k: a.failed_check for k, a in alerts.items()} == {
+        k: v[1] for own in verdicts.values() for k, v in own.items() if not v[0]}
+    runs = {r["run_id"]: r for r in brute.rows(root, "runs")}
+    report = {}
+    for r in feeds.batch_check_report(spark, root).where("not passed").collect():
+        report.setdefault((r.batch_key, r.check), {})[r.field] = r.actual
+    for land in t["landings"]:
+        if not (alert := alerts.get(land["batch_key"])):
+            continue
+        run = runs.get(land["run_id"])
+        assert (alert.flow, alert.logical_date) == (
+            (run["flow"], dt.date.fromisoformat(run["execution_date"][:10])) if run else (None, None))
+        failing = report[alert.batch_key, alert.failed_check]
+        if land["http_status"] != 200:
+            assert alert.reason == f"Failed to fetch data: {land['http_status']}"
+        elif alert.failed_check in ("types", "not_null"):
+            assert alert.reason.endswith(tuple(f" column {name}: {n}" for name, n in failing.items()))
+        elif alert.failed_check in ("parse", "volume"):
+            assert str(failing[None]) in alert.reason

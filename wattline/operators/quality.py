@@ -118,6 +118,16 @@ def gate(contract: FeedContract, landings: DataFrame, parsed: DataFrame,
     )
 
 
+def first_failures(contract: FeedContract, landings: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For each landing that fails its gate, the first failing check, its field and its count."""
+    failures = [F.when(~passed, F.struct(F.lit(name).alias("failed_check"), F.lit(fname).cast("string").alias("field"),
+                                         actual.cast("bigint").alias("actual")))
+                for name, fname, actual, passed in _gate_checks(contract)]
+    return (_landed_metrics(contract, landings, parsed)
+            .select("feed", "batch_key", "http_status", F.coalesce(*failures).alias("failure"))
+            .where("failure is not null").select("feed", "batch_key", "http_status", "failure.*"))
+
+
 def check_report(contract: FeedContract, landings: DataFrame, parsed: DataFrame,
                  lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Every check result for every landing and checked field, not stopping at the first failure."""

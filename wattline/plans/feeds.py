@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
-from wattline.operators import inventory, quality
+from wattline.operators import followup, inventory, quality
 from wattline.operators.ingest import ingest, stage, summary_frame
 from wattline.session import settle, work_dir
 from wattline.sources.landing import documents, land_documents, read_documents
@@ -125,13 +125,41 @@ def new_generation_keys(spark: SparkSession, root: str) -> DataFrame:
     return inventory.new_keys(DAILY, landings, parsed, verdicts, t.fuel_generation)
 
 
+def _loaded_generation(t: TableSet, landings: DataFrame, parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Stored generation as a load of every landed document leaves it."""
+    return t.fuel_generation.unionByName(
+        inventory.rebuild(DAILY, landings, parsed, verdicts).join(
+            t.fuel_generation.select(*DAILY.stored_key), list(DAILY.stored_key), "left_anti"))
+
+
 def dropped_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    landed = _verdicts(t, DAILY)
+    return inventory.dropped_revisions(DAILY, *landed, _loaded_generation(t, *landed))
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    landed = _verdicts(t, DAILY)
+    return followup.revision_history(*landed, _loaded_generation(t, *landed))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     landings, parsed, verdicts = _verdicts(t, DAILY)
-    loaded = t.fuel_generation.unionByName(
-        inventory.rebuild(DAILY, landings, parsed, verdicts).join(
-            t.fuel_generation.select(*DAILY.stored_key), list(DAILY.stored_key), "left_anti"))
-    return inventory.dropped_revisions(DAILY, landings, parsed, verdicts, loaded)
+    return followup.late_arrival_profile(landings, parsed, _loaded_generation(t, landings, parsed, verdicts))
+
+
+def unloaded_days(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    landings, _, verdicts = _verdicts(t, DAILY, staged=False)
+    return followup.unloaded_days(t.runs, landings, verdicts)
+
+
+def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    failures = settle(_both(t, lambda t, c: quality.first_failures(c, *_landed(t, c))), "failures")
+    return followup.failure_alerts(failures, t.landings, t.runs)
 
 
 def rebuild_generation_from_landings(spark: SparkSession, root: str) -> DataFrame:
