@@ -16,7 +16,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
 #: About so many pieces are packed together.
-GROUP_PIECES = 20_000
+GROUP_PIECES = 10_000
 #: Words whose ids a task remembers.
 WORDS_KEPT = 500_000
 
@@ -273,22 +272,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     groups = max(1, round(pieces.count() / group_pieces))
     own = pieces.columns
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        group = int(rows["packed_with"].iloc[0])
-        rows = rows.sort_values(["doc_id", "piece"], kind="stable").reset_index(drop=True)
-        waiting = {length: list(at)[::-1] for length, at in rows.groupby("length").indices.items()}
+    def run(rows: pa.Table) -> pa.Table:
+        group = rows.column("packed_with")[0].as_py()
+        lengths = rows.column("length").to_numpy()
+        order = np.lexsort((rows.column("piece").to_numpy(), rows.column("doc_id").to_numpy(), lengths))[::-1]
+        at = np.searchsorted(-lengths[order], -np.arange(capacity + 1)).tolist()
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for k, lengths in enumerate(complete(Counter(rows["length"].tolist()), capacity)):
-            at = 0
-            for length in lengths:
-                row = waiting[length].pop()
-                sequence[row], offset[row] = (group << 32) + k, at
-                at += length
-        return rows[own].assign(sequence_id=sequence, offset=offset)
+        for k, filled in enumerate(complete(Counter(lengths.tolist()), capacity)):
+            used = 0
+            for length in filled:
+                row, at[length] = order[at[length]], at[length] + 1
+                sequence[row], offset[row] = (group << 32) + k, used
+                used += length
+        return rows.select(own).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes) + ", sequence_id bigint, offset bigint"
     dealt = pieces.withColumn("packed_with", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("packed_with").applyInPandas(run, schema)
+    return dealt.groupBy("packed_with").applyInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
