@@ -53,6 +53,13 @@ def test_chunked_encoding_equals_whole_texts(spark):
             == sorted((k, whole.encode_ordinary(t or ""), t or "") for k, t in docs))
 
 
+def test_long_texts_are_cut_again_after_a_long_word(spark):
+    text = "x y " * 50 + "b" * 300 + " z q" * 500
+    long = spark.createDataFrame([(1, 7, text)], "doc_id bigint, body bigint, text string")
+    pieces = [r.text for r in byte_bpe._pieces(long, 100, 20).orderBy("k").collect()]
+    assert "".join(pieces) == text and len(pieces) > 18 and max(map(len, pieces)) < 550
+
+
 def test_chat_texts_and_marks_survive_formatting():
     rng, render = random.Random(4), chat.compile_template(chat.TEMPLATE)
     # Made-up messages full of whole and broken control strings.

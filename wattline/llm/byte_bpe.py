@@ -2,8 +2,10 @@
 
 A long text is read in overlapping chunks, all at once. Each chunk is split into pre-tokens from
 its own start; where two neighbouring chunks have a pre-token boundary in common within their
-overlap, both go on alike, so the text can be cut there. The pieces between cuts are encoded
-independently and their ids put together. A text of one chunk is one piece and is not shuffled.
+overlap, both go on alike, so the text can be cut there. Chunks that do not meet, because one
+pre-token spans the overlap, are cut at the first run of letters or digits that ends in the later
+one. The pieces between cuts are encoded independently and their ids put together. A text of one
+chunk is one piece and is not shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 RANKS = "byte_bpe_50k.tiktoken"
 #: Splits a text into pre-tokens, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of letters or digits ends its pre-token, wherever splitting began.
+CERTAIN = r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})"
 CHUNK = 32_768
 OVERLAP = 1_024
 
@@ -34,36 +38,37 @@ def encoding(path: str | None = None) -> tiktoken.Encoding:
 
 
 def _boundaries(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """Pre-token starts within the overlaps at a chunk's start (``head``) and end (``tail``)."""
+    """Pre-token starts within the overlaps at a chunk's start (``head``) and end (``tail``), and the
+    first that does not depend on where splitting began (``sure``). ``tail`` begins after that one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(PATTERN)
+        split, certain = regex.compile(PATTERN), regex.compile(CERTAIN)
         for batch in batches:
             start = [m * chunk for m in batch.column(1).to_pylist()]
+            sure = [m and s + m.start() for s, m in zip(start, map(certain.search, batch.column(2).to_pylist()))]
             # White space is split by what follows it, so a piece must not end in it.
             found = [[x for m in split.finditer(t) if not t[(x := m.start()) - 1:x].isspace()]
                      for t in batch.column(2).to_pylist()]
             head = [[s + x for x in xs if x < overlap] for s, xs in zip(start, found)]
             # A contraction cut off by the chunk's end looks like two pre-tokens, so the last characters don't count.
-            tail = [[s + x for x in xs if chunk <= x < chunk + overlap - 3] for s, xs in zip(start, found)]
+            tail = [[s + x for x in xs if chunk <= x < chunk + overlap - 3 and (s == 0 or first is not None and s + x >= first)]
+                    for s, xs, first in zip(start, found, sure)]
             places = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(head, places), pa.array(tail, places)],
-                                             ["body", "k", "head", "tail"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(head, places), pa.array(tail, places),
+                                              pa.array(sure, pa.int64())], ["body", "k", "head", "tail", "sure"])
 
-    return chunks.mapInArrow(run, "body bigint, k int, head array<bigint>, tail array<bigint>")
+    return chunks.mapInArrow(run, "body bigint, k int, head array<bigint>, tail array<bigint>, sure bigint")
 
 
 def _pieces(long: DataFrame, chunk: int, overlap: int) -> DataFrame:
     """``doc_id``, ``body``, ``k`` and ``text`` of the pieces of long texts."""
     chunks = long.select("body", F.expr(f"explode(sequence(0, int((length(text) - 1) div {chunk})))").alias("k"), "text").select(
         "body", "k", F.expr(f"substring(text, k * {chunk} + 1, {chunk + overlap})").alias("text")).repartition("body", "k")
-    # A chunk is trusted only if it met the one before it, so cuts end at the first that is missing.
     cuts = (_boundaries(chunks, chunk, overlap).groupBy("body")
-            .agg(F.array_sort(F.collect_set(F.struct("k", "head", "tail"))).alias("c"))
+            .agg(F.array_sort(F.collect_set(F.struct("k", "head", "tail", "sure"))).alias("c"))
             .selectExpr("body", "transform(slice(c, 2, size(c)), (x, i) -> coalesce(array_min("
-                                "array_intersect(c[i].tail, x.head)), -1L)) as met")
-            .selectExpr("body", "concat(array(0L), if(array_contains(met, -1L), "
-                                "slice(met, 1, int(array_position(met, -1L)) - 1), met)) as cuts"))
+                                "array_intersect(c[i].tail, x.head)), x.sure)) as met")
+            .selectExpr("body", "array_sort(array_distinct(array_compact(concat(array(0L), met)))) as cuts"))
     return (long.join(cuts, "body").select("doc_id", "body", "text", "cuts", F.posexplode("cuts").alias("k", "start"))
             .selectExpr("doc_id", "body", "k", "substring(text, int(start) + 1, "
                         "int(coalesce(get(cuts, k + 1), length(text)) - start)) as text"))
