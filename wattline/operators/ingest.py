@@ -26,8 +26,13 @@ from wattline.sources.tables import StoredTable
 
 @dataclass
 class IngestResult:
+    """What one run did: ``staged`` holds the run's records as :func:`stage` gives them, ``inserted`` the rows a keyed
+    load added, with ``batch_key`` and ``pos``."""
+
     verdicts: DataFrame
     counts: LoadCounts | None
+    staged: DataFrame
+    inserted: DataFrame | None
 
 
 def stage(contract: FeedContract, parsed: DataFrame) -> DataFrame:
@@ -104,13 +109,13 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     ledger.select(*LOAD_LEDGER_SCHEMA.names).write.mode("overwrite").parquet(
         f"{workspace}/load_ledger/{contract.table_name}/run={run}")
     if not count_rows:
-        return IngestResult(verdicts, None)
+        return IngestResult(verdicts, None, parsed, new if mode == "keyed" else None)
 
     attempted = verdicts.where("passed").agg(F.sum("records")).first()[0] or 0
     inserted = attempted if mode == "append" else new.count()
     current = table.read().count()
     counts = LoadCounts(contract.table_name, previous, int(attempted), int(inserted), current)
-    return IngestResult(verdicts, counts)
+    return IngestResult(verdicts, counts, parsed, new if mode == "keyed" else None)
 
 
 def run_of(landings: DataFrame) -> str:

@@ -41,17 +41,9 @@ def _join_cond(left: DataFrame, right: DataFrame, key, null_safe: bool):
     return out
 
 
-def absent_keys(rows: DataFrame, stored: DataFrame, key: tuple[str, ...], months=None,
-                null_safe: bool = False) -> DataFrame:
-    """Rows whose key is not stored. ``months`` restricts the stored side to touched partitions.
-
-    A stored row's ``period_month`` is the month of its ``period``; rows whose month is NULL
-    are always compared, since their month is unknown.
-    """
-    existing = stored.select(*key, "period_month")
-    if months is not None:
-        existing = existing.where(F.col("period_month").isin(months) | F.col("period_month").isNull())
-    existing = existing.select(*key).distinct()
+def absent_keys(rows: DataFrame, stored: DataFrame, key: tuple[str, ...], null_safe: bool = False) -> DataFrame:
+    """Rows whose key is not stored."""
+    existing = stored.select(*key).distinct()
     return rows.join(existing, _join_cond(rows, existing, key, null_safe), "left_anti")
 
 
@@ -78,8 +70,7 @@ def insert_if_absent(table: StoredTable, candidates: DataFrame, key: tuple[str,
     afterwards would anti-join against a table that already holds them.
     """
     winners = first_per_key(candidates, key).persist(StorageLevel.MEMORY_AND_DISK)
-    months = touched_months(winners)
-    absent_keys(winners, table.read(), key, months, null_safe).write.parquet(kept)
+    absent_keys(winners, table.read_months(touched_months(winners)), key, null_safe).write.parquet(kept)
     winners.unpersist()
     new = table.spark.read.parquet(kept)
     table.append(new)

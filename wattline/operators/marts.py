@@ -33,9 +33,10 @@ def monthly_sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+# How each mart is built from its stored table, its column that holds the month, and its total.
 MARTS = {
-    "total_generation_by_fuel": ("generation", total_generation_by_fuel),
-    "monthly_sales_summary": ("sales", monthly_sales_summary),
+    "total_generation_by_fuel": (total_generation_by_fuel, "month", "total_generation_mwh"),
+    "monthly_sales_summary": (monthly_sales_summary, "period", "total_sales_mwh"),
 }
 
 
@@ -52,8 +53,7 @@ def refresh_marts(generation: DataFrame, sales: DataFrame, root: str) -> DataFra
     return ``(mart_name, rows_written)`` as read back."""
     spark = generation.sparkSession
     gen_view, sales_view = staging_views(generation, sales)
-    built = {"total_generation_by_fuel": total_generation_by_fuel(gen_view),
-             "monthly_sales_summary": monthly_sales_summary(sales_view)}
+    built = {name: MARTS[name][0](view) for name, view in zip(MARTS, (gen_view, sales_view))}
     counts = None
     for name, df in built.items():
         path = f"{root.rstrip('/')}/{name}"
@@ -62,3 +62,21 @@ def refresh_marts(generation: DataFrame, sales: DataFrame, root: str) -> DataFra
         back = back.select(F.lit(name).alias("mart_name"), "rows_written")
         counts = back if counts is None else counts.unionByName(back)
     return counts
+
+
+def write_months(name: str, stored: DataFrame, path: str) -> DataFrame:
+    """Build a mart from ``stored`` in one folder per month below ``path``, leaving the folders of
+    other months alone. Returns the whole mart as it then is, with ``mart_month``."""
+    build, dated_by, _ = MARTS[name]
+    mart = build(stored).withColumn("mart_month", month_of(dated_by))
+    (mart.hint("rebalance", "mart_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("mart_month").parquet(path))
+    return stored.sparkSession.read.schema(mart.schema).parquet(path)
+
+
+def refresh_months(name: str, stored: DataFrame, months: list, path: str) -> DataFrame:
+    """Rebuild only ``months`` of a mart and return ``(mart_name, month, rows_written, total)`` of each."""
+    mart = write_months(name, stored.where(month_of("period").isin(months)), path)
+    total = F.sum(MARTS[name][2]).cast("decimal(38,5)")
+    return (mart.where(F.col("mart_month").isin(months)).groupBy(F.lit(name).alias("mart_name"), F.col("mart_month").alias("month"))
+            .agg(F.count("*").alias("rows_written"), total.alias("total")))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
-from wattline.operators import followup, inventory, quality
-from wattline.operators.ingest import ingest, stage, summary_frame
+from wattline.operators import followup, inventory, quality, repair
+from wattline.operators.ingest import ingest, mapped_passing, stage, summary_frame
+from wattline.operators.loads import touched_months
+from wattline.operators.marts import refresh_months, write_months
 from wattline.session import settle, work_dir
-from wattline.sources.landing import documents, land_documents, read_documents
+from wattline.sources.landing import document_records, documents, land_documents, read_documents
 from wattline.sources.records import parse_records
 from wattline.sources.tables import StoredTable, TableSet
 
@@ -239,3 +241,67 @@ def daily_run(spark: SparkSession, root: str, append_sales: bool = False) -> Dat
     summary_frame(spark, [fuel.counts, retail.counts]).write.parquet(f"{ws}/summary")
     cols = ["feed", "batch_key", "passed", "failed_check", "records"]
     return fuel.verdicts.select(*cols).unionByName(retail.verdicts.select(*cols))
+
+
+def load_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Land raw documents, read them back into records, and load both feeds from those. Returns
+    each document's verdict and how many rows it added; rejected documents are kept aside."""
+    t = TableSet(spark, root)
+    ws = work_dir(spark, "load_raw_documents")
+    raw = f"{ws}/documents"
+    land_documents(documents(t.landings, {DAILY.feed: t.fuel_records, MONTHLY.feed: t.retail_records}), raw)
+    landed = read_documents(spark, raw)
+    records = settle(document_records(landed), "document_records")
+    gen, sales = _tables(spark, t, ws)
+    fuel, retail = _side_by_side(
+        lambda: ingest(DAILY, t.landings, records, gen, ws, mode="keyed", count_rows=False),
+        lambda: ingest(MONTHLY, t.landings, records, sales, ws, mode="keyed", null_safe=True, count_rows=False))
+    verdicts = fuel.verdicts.unionByName(retail.verdicts)
+    (landed.join(verdicts.where("not passed").select("batch_key", "failed_check"), "batch_key")
+     .write.parquet(f"{ws}/rejected_documents"))
+    inserted = fuel.inserted.select("batch_key").unionByName(retail.inserted.select("batch_key")).groupBy("batch_key").agg(
+        F.count("*").alias("inserted"))
+    unreadable = records.where("pos is null").select("batch_key", F.lit(0).cast("bigint").alias("none"))
+    return (verdicts.join(inserted, "batch_key", "left").join(unreadable, "batch_key", "left")
+            .select("feed", "batch_key", F.coalesce("none", "records").alias("records"), "passed", "failed_check",
+                    F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted")))
+
+
+def repair_rejected_days(spark: SparkSession, root: str) -> DataFrame:
+    """After the daily load, remove faulty records from rejected documents and load those that then
+    pass. Returns the rows this adds to stored generation."""
+    t = TableSet(spark, root)
+    ws = work_dir(spark, "repair_rejected_days")
+    gen, _ = _tables(spark, t, ws)
+    loaded = ingest(DAILY, t.landings, t.fuel_records, gen, ws, mode="keyed", count_rows=False)
+    landings = t.landings.where(F.col("feed") == DAILY.feed)
+    added = repair.repair_rejected(DAILY, landings, loaded.staged, loaded.verdicts, gen, ws)
+    return added.select(*GENERATION_SCHEMA.names, "batch_key", "pos")
+
+
+def sales_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sales with the newest delivered figures in place of older ones."""
+    t = TableSet(spark, root)
+    delivered = mapped_passing(MONTHLY, *_verdicts(t, MONTHLY))
+    table = StoredTable(spark, f"{work_dir(spark, 'sales_refresh')}/retail_sales", SALES_SCHEMA)
+    table.overwrite(repair.newest_sales(delivered, t.retail_sales.select(*SALES_SCHEMA.names), MONTHLY.stored_key))
+    return table.read()
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build both marts, load both feeds, then rebuild only the months that gained rows."""
+    t = TableSet(spark, root)
+    ws = work_dir(spark, "incremental_mart_refresh")
+    gen, sales = _tables(spark, t, ws)
+
+    def refreshed(mart, contract, records, table, **load):
+        path = f"{ws}/marts/{mart}"
+        write_months(mart, table.read(), path)
+        loaded = ingest(contract, t.landings, records, table, ws, mode="keyed", count_rows=False, **load)
+        months = touched_months(loaded.inserted)
+        return refresh_months(mart, table.read_months(months), months, path)
+
+    fuel, retail = _side_by_side(
+        lambda: refreshed("total_generation_by_fuel", DAILY, t.fuel_records, gen),
+        lambda: refreshed("monthly_sales_summary", MONTHLY, t.retail_records, sales, null_safe=True))
+    return fuel.unionByName(retail)

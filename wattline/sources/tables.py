@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -60,6 +61,20 @@ class StoredTable:
             return new
         return self.spark.read.parquet(self.seed).select(*names).unionByName(new)
 
+    def read_months(self, months: list) -> DataFrame:
+        """Rows whose ``period`` lies in one of ``months`` or is unknown.
+
+        Only those months' own folders are read. History is searched by ``period`` itself, since
+        its ``period_month`` may be missing or wrong.
+        """
+        names = [f.name for f in self.schema.fields]
+        month, day = F.col("period_month"), F.col("period")
+        new = self.read_new().select(*names).where(month.isin(months) | month.isNull())
+        if self.seed is None:
+            return new
+        within = day.between(min(months), F.last_day(F.lit(max(months)))) & F.trunc(day, "month").isin(months) if months else F.lit(False)
+        return self.spark.read.parquet(self.seed).select(*names).where(within | day.isNull()).unionByName(new)
+
     def _by_partition(self, df: DataFrame) -> DataFrame:
         """Rows of one partition value together, so a load writes few files per partition; large
         partitions are split by size."""
