@@ -110,6 +110,37 @@ def test_repeated_lines_against_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def _word_edit(a, b):
+    """Whether leaving out a word of one line, and up to two adjacent ones of the other, gives the same."""
+    def rests(line, counts):
+        words = line.split(" ")
+        return {(i, *words[:i], None, *words[i + n:]) for n in counts for i in range(len(words) - n + 1)
+                if 10 * len(" ".join(words[i:i + n])) <= len(line)}
+
+    return min(len(a), len(b)) >= 60 and bool(rests(a, [1]) & rests(b, [0, 1, 2]) or rests(a, [0, 2]) & rests(b, [1]))
+
+
+def test_long_lines_with_a_changed_word_against_all_pairs(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcé") for _ in range(rng.choice([1, 3, 5, 9, 15])))
+    known = [" ".join(word() for _ in range(rng.choice([9, 12, 30, 90]))) for _ in range(30)]
+
+    def line():
+        words = rng.choice(known).split(" ")
+        for _ in range(rng.choice([0, 1, 1, 1, 2])):
+            i = rng.randrange(len(words))
+            words[i:i + rng.randint(0, 2)] = [word() for _ in range(rng.randint(0, 2))]
+        text = " ".join(words)
+        i = rng.randrange(len(text))
+        return rng.choice([text, text, text[:i] + rng.choice(["x", " ", ""]) + text[i + 1:]])
+
+    docs = [(d, line(), "", "", 0) for d in range(300)]
+    want = {d for d, a, *_ in docs if any(_one_edit(a, b) or _word_edit(a, b) for _, b, *_ in docs[:d])}
+    assert 60 < len(want) < 270
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id for r in found if not r.text} == want
+
+
 def test_repeated_lines_of_odd_rows(spark):
     rows = [(1, "same\nsame", "", "", 0), (1, "same\nsame", "", "", 0), (None, "same", "", "", 0)]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()

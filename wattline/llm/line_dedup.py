@@ -1,14 +1,15 @@
-"""Removal of lines that repeat, exactly or but for one character, anywhere in a table of texts.
+"""Removal of lines that repeat, exactly or nearly, anywhere in a table of texts.
 
-Two lines are one edit apart if removing one character from each, or from the longer only, leaves
-the same string. So every line emits the hashes of all its one-deletion variants, equal variants
-meet in a join, and the edit distance of the lines that met is verified on their texts. Only lines
-that share their first or their last half with another line emit variants: one edit always leaves
-one half untouched.
+Two lines are nearly equal if they are one edit apart. An edit is one character; in long lines it
+is also a word left out, or a word in place of one or two others, if those words make up at most a
+tenth of their line. So every line emits the hashes of what is left without each part that an edit
+may change, equal hashes meet in a join, and the lines that met are compared. Only lines that share
+their first or their last half with another line do so: one edit always leaves one half untouched.
 """
 
 from __future__ import annotations
 
+import os.path
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,15 @@ from wattline.session import settle
 
 #: Lines shorter than this count as repeated only if they are equal.
 NEAR_CHARS = 20
+#: From this length on, words count as edits too.
+LONG_CHARS = 60
+#: A changed word takes up at most this part of its line.
+WORD_PART = 10
+#: Lines without words of 14 characters have no two words, with the space and a new character, of over
+#: 28. From 300 characters on that is within a tenth, so there every changed character is a changed word.
+ONLY_WORDS = "length(line) >= 300 and not line rlike '[^ ]{14}'"
 PLACE = ["doc_id", "body", "line_no"]
+HALVES = [f"k{i}" for i in range(8)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -31,73 +40,142 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _halves() -> list[str]:
-    """Hashes of the first and last half, for the line's own length and for one less."""
-    half = "if(length(line) >= {min}, xxhash64({side}, length(line) - {less}, {part}), null)"
+    """Hashes of the first and last half, for the line's own length and for one less: four by
+    characters, then four by words."""
+    half = "if(length(line) >= {min} and not ({only}), xxhash64({side}, length(line) - {less}, {part}), null)"
     cut = "(length(line) - {less}) div 2"
-    return [half.format(min=NEAR_CHARS, side=side, less=less, part=part.format(cut=cut.format(less=less), less=less))
-            for less in (0, 1) for side, part in (
-                (0, "left(line, int({cut}))"), (1, "right(line, int(length(line) - {less} - {cut}))"))]
+    chars = [half.format(min=NEAR_CHARS, only=ONLY_WORDS, side=side, less=less, part=part.format(cut=cut.format(less=less), less=less))
+             for less in (0, 1) for side, part in (
+                 (0, "left(line, int({cut}))"), (1, "right(line, int(length(line) - {less} - {cut}))"))]
+    half = "if(length(line) >= {min} and {count} > 0, xxhash64({side}, {count}, substring_index(line, ' ', int({part}))), null)"
+    words = [half.format(min=LONG_CHARS, side=side, count=count, part=part.format(count=count))
+             for count in ("(length(line) - length(replace(line, ' ', '')) + 1)", "(length(line) - length(replace(line, ' ', '')))")
+             for side, part in ((2, "{count} div 2"), (3, "{count} div 2 - {count}"))]
+    return chars + words
 
 
-def variant_hashes(line: str) -> tuple[np.ndarray, int]:
-    """Hash of the line without each of its characters in turn, and of the whole line."""
+BASE = 0xD6E8FEB86659FD93
+BACK = pow(BASE, -1, 2 ** 64)
+
+
+def _sums(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points, and the hash of the line up to each of them and of the whole line."""
     codes = np.frombuffer(line.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     with np.errstate(over="ignore"):
         mixed = (codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        base = 0xD6E8FEB86659FD93
-        powers = np.cumprod(np.r_[np.uint64(1), np.full(len(codes), base, np.uint64)], dtype=np.uint64)[:-1]
-        sums = np.r_[np.uint64(0), np.cumsum(mixed * powers, dtype=np.uint64)]
-        back = np.uint64(pow(base, -1, 2 ** 64))
-        return sums[:-1] + (sums[-1] - sums[1:]) * back, int(sums[-1])
+        powers = np.cumprod(np.r_[np.uint64(1), np.full(len(codes), BASE, np.uint64)], dtype=np.uint64)[:-1]
+        return codes, np.r_[np.uint64(0), np.cumsum(mixed * powers, dtype=np.uint64)]
+
+
+def variant_hashes(line: str) -> tuple[np.ndarray, int]:
+    """Hash of the line without each of its characters in turn, and of the whole line."""
+    _, sums = _sums(line)
+    with np.errstate(over="ignore"):
+        return sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(BACK), int(sums[-1])
+
+
+def word_variants(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash, with the place, of the line without each short enough word; and without each two
+    adjacent ones or none."""
+    codes, sums = _sums(line + " ")
+    starts = np.r_[0, np.flatnonzero(codes == 32) + 1]
+    found = []
+    with np.errstate(over="ignore"):
+        longest = len(line) // WORD_PART + 1
+        back = np.cumprod(np.r_[np.uint64(1), np.full(longest, BACK, np.uint64)], dtype=np.uint64)
+        for words in range(3):
+            a, b = starts[:len(starts) - words], starts[words:]
+            short = b - a <= longest
+            a, b = a[short], b[short]
+            rest = sums[a] + (sums[-1] - sums[b]) * back[b - a]
+            found.append((rest ^ (a + 1).astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD95))
+    return found[1], np.r_[found[0], found[2]]
+
+
+def nearly_equal(line: str, other: str) -> bool:
+    """Whether two different lines are one edit apart."""
+    a, b = line.split(" "), other.split(" ")
+    for _ in range(2):  # without the words both end in, then without those both start with
+        a.reverse()
+        b.reverse()
+        same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        del a[:same], b[:same]
+    x, y = " ".join(a), " ".join(b)
+    if (min(len(line), len(other)) >= LONG_CHARS and sorted((len(a), len(b))) in ([0, 1], [1, 1], [1, 2])
+            and len(x) * WORD_PART <= len(line) and len(y) * WORD_PART <= len(other)):
+        return True
+    if abs(len(line) - len(other)) > 1 or min(len(line), len(other)) < NEAR_CHARS - 1:
+        return False
+    at = len(os.path.commonprefix([x, y]))
+    return x[at + (len(x) >= len(y)):] == y[at + (len(y) >= len(x)):]
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Keys under which lines one edit apart meet. ``role`` 0: a character replaced at the same
-    place, meets its like; 1: the whole line, meets 2: a longer line without one character."""
+    """Keys under which lines one edit apart meet. ``role`` 0: a character or word replaced at the
+    same place, meets its like; 1: the whole line, meets 2: a longer line without one character.
+    Two words or none in place of one have the role 2 too, and meet the one word's 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, line in enumerate(batch.column(3)):
-                less, whole = variant_hashes(line.as_py())
-                with np.errstate(over="ignore"):
-                    placed = (less ^ np.arange(1, len(less) + 1, dtype=np.uint64)) * np.uint64(0x94D049BB133111EB)
-                    shorter = np.unique(np.r_[less, np.uint64(whole)][:-1]) * np.uint64(0xFF51AFD7ED558CCD)
-                    own = np.array([whole], np.uint64) * np.uint64(0xFF51AFD7ED558CCD)
-                keys = np.concatenate([placed, own, shorter]).view(np.int64)
-                roles = np.repeat(np.array([0, 1, 2], np.int32), [len(placed), 1, len(shorter)])
+            for row, (line, by_chars, by_words) in enumerate(zip(*(batch.column(k).to_pylist() for k in (3, 4, 5)))):
+                keys, roles = [], []
+                if by_chars:
+                    less, whole = variant_hashes(line)
+                    with np.errstate(over="ignore"):
+                        placed = (less ^ np.arange(1, len(less) + 1, dtype=np.uint64)) * np.uint64(0x94D049BB133111EB)
+                        shorter = np.unique(np.r_[less, np.uint64(whole)][:-1]) * np.uint64(0xFF51AFD7ED558CCD)
+                        own = np.array([whole], np.uint64) * np.uint64(0xFF51AFD7ED558CCD)
+                    keys, roles = [placed, own, shorter], [0, 1, 2]
+                if by_words:
+                    keys, roles = [*keys, *word_variants(line)], [*roles, 0, 2]
+                roles = np.repeat(np.array(roles, np.int32), [len(k) for k in keys])
+                keys = np.concatenate(keys).view(np.int64)
                 place = [pa.array(np.full(len(keys), batch.column(k)[row].as_py())) for k in range(3)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(roles), place[0], place[1],
                                                   place[2].cast(pa.int32())], ["variant", "role", *PLACE])
 
-    return lines.select(*PLACE, "line").mapInArrow(run, "variant bigint, role int, doc_id bigint, body bigint, line_no int")
+    return lines.select(*PLACE, "line", "by_chars", "by_words").mapInArrow(
+        run, "variant bigint, role int, doc_id bigint, body bigint, line_no int")
+
+
+def _compared(met: DataFrame) -> DataFrame:
+    """Places of those lines that are one edit from the other line they met."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [nearly_equal(*pair) for pair in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
+            yield batch.select(PLACE).filter(pa.array(near, pa.bool_()))
+
+    return met.select("line_at.*", "line", "other").mapInArrow(run, "doc_id bigint, body bigint, line_no int")
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Places of lines with an earlier line one edit away."""
-    halves = firsts.select(*PLACE, "h1", F.explode(F.array("k0", "k1", "k2", "k3")).alias("half")).where("half is not null")
+    halves = firsts.select(*PLACE, "h1", F.posexplode(F.array(*HALVES)).alias("k", "half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("half")
     wanted = (halves.join(shared, "half", "left_semi").groupBy("doc_id", "body")
-              .agg(F.collect_set("line_no").alias("wanted")))
+              .agg(F.expr("collect_set(if(k < 4, line_no, null))").alias("chars"),
+                   F.expr("collect_set(if(k >= 4, line_no, null))").alias("words")))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("body"), "text")
     lines = settle(texts.join(wanted, ["doc_id", "body"]).dropDuplicates(["doc_id", "body"])
-                   .select("doc_id", "body", F.explode("wanted").alias("line_no"), F.split("text", "\n", -1).alias("all"))
-                   .select(*PLACE, F.expr("all[line_no]").alias("line")), "similar_lines")
+                   .select("doc_id", "body", "chars", "words", F.explode(F.array_union("chars", "words")).alias("line_no"),
+                           F.split("text", "\n", -1).alias("all"))
+                   .select(*PLACE, F.expr("all[line_no]").alias("line"), F.expr("array_contains(chars, line_no)").alias("by_chars"),
+                           F.expr("array_contains(words, line_no)").alias("by_words")), "similar_lines")
     variants, place = _variants(lines), F.struct(*PLACE)
-    earliest = variants.groupBy("variant").agg(F.min(F.when(F.col("role") == 0, place)).alias("like"),
-                                               F.min(F.when(F.col("role") == 1, place)).alias("whole"),
-                                               F.min(F.when(F.col("role") == 2, place)).alias("longer"))
+    earliest = variants.groupBy("variant").agg(F.min(F.when(F.col("role") != 2, place)).alias("one"),
+                                               F.min(F.when(F.col("role") != 1, place)).alias("other"))
     met = (variants.join(earliest, "variant")
-           .select(place.alias("line_at"), F.expr("case role when 0 then like when 1 then longer else whole end").alias("other_at"))
+           .select(place.alias("line_at"), F.expr("if(role = 2, one, other)").alias("other_at"))
            .where("other_at < line_at").distinct())
     text_at = lines.select(place.alias("at"), "line")
-    return (met.join(text_at.withColumnsRenamed({"at": "line_at"}), "line_at")
-            .join(text_at.withColumnsRenamed({"at": "other_at", "line": "other"}), "other_at")
-            .where("levenshtein(line, other, 1) >= 0").select("line_at.*").distinct())
+    return _compared(met.join(text_at.withColumnsRenamed({"at": "line_at"}), "line_at")
+                     .join(text_at.withColumnsRenamed({"at": "other_at", "line": "other"}), "other_at")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with, in ``text``, only lines that no earlier line equals or is one edit away from.
+    """``docs`` with, in ``text``, only lines that no earlier line equals or nearly equals.
 
     Lines are ordered by ``doc_id`` and place. Blank lines stay, and lines of fewer than
     ``NEAR_CHARS`` characters go only if equal. A null text stays null. Repeated rows (same
@@ -105,10 +183,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     columns are returned as they are.
     """
     hashed = _lines(docs.where("doc_id is not null")).selectExpr(
-        *PLACE, "xxhash64(line) as h1", "xxhash64(1, line) as h2", *[f"{e} as k{i}" for i, e in enumerate(_halves())])
+        *PLACE, "xxhash64(line) as h1", "xxhash64(1, line) as h2", *[f"{e} as {k}" for k, e in zip(HALVES, _halves())])
     firsts = settle(hashed.groupBy("h1", "h2").agg(
-        F.min(F.struct(*PLACE)).alias("place"), *[F.first(f"k{i}").alias(f"k{i}") for i in range(4)])
-        .select("place.*", "h1", "k0", "k1", "k2", "k3"), "distinct_lines")
+        F.min(F.struct(*PLACE)).alias("place"), *[F.first(k).alias(k) for k in HALVES])
+        .select("place.*", "h1", *HALVES), "distinct_lines")
     near = settle(_near_repeats(docs.where("doc_id is not null"), firsts), "near_lines")
     kept = firsts.join(near, PLACE, "left_anti").groupBy("doc_id", "body").agg(F.collect_set("line_no").alias("kept"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("body"))
