@@ -72,6 +72,7 @@ def test_word_ids_equal_the_tokenizers(spark, sf001):
     whole.encode_special_tokens = True
     texts = [r.text or "" for r in read_table(spark, sf001, "documents").limit(200).collect()]
     texts += ["Á e ́x ΣΑΣ  it's don't 'S x\t\r\n\x1c\x85y z　q a.b,c!!  12 34½ ²", "", "  \n ", "<|endoftext|> hi.", "É́\n'll ,."]
+    texts += ["\u0130stanbul D\u0130YARBAKIR, \u09b9\u09df \u09b8\u09ae\u09df. \u0938\u095c\u0915 \u092a\u095d"]
     for text, ids in zip(texts, packing.WordTokens().encode(texts)):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
 

@@ -71,14 +71,16 @@ class WordTokens:
         letters, marks, others = [], [], []
         for word in words:
             stem, mark = (word[:-1], self.mark[word[-1]]) if word[-1:] in self.mark else (word, b"")
-            # Lower-casing a capital sigma depends on what follows it in Python, but not in the tokenizer.
-            if stem.isalpha() and "\u03a3" not in stem:
-                letters.append((word, stem if stem.isascii() else unicodedata.normalize("NFC", stem)))
+            plain = (stem if stem.isascii() else unicodedata.normalize("NFC", stem)).lower()
+            # Both steps can add combining marks, where the tokenizer splits. Lower-casing a capital
+            # sigma depends on what follows it in Python, but not in the tokenizer.
+            if stem.isalpha() and plain.isalpha() and "\u03a3" not in stem:
+                letters.append((word, plain))
                 marks.append(mark)
             else:
                 others.append(word)
         if letters:
-            ids = np.array(self.merges.encode_ordinary("\0".join(w for _, w in letters).lower() + "\0"), "<u4")
+            ids = np.array(self.merges.encode_ordinary("\0".join(w for _, w in letters) + "\0"), "<u4")
             ends = (np.flatnonzero(self.last[ids]) + 1) * 4
             data, start = ids.tobytes(), 0
             for (word, _), mark, end in zip(letters, marks, ends.tolist(), strict=True):
