@@ -19,6 +19,15 @@ def test_page_lines_keep_the_article_only():
     assert html_text.page_lines(None) == html_text.page_lines("") == []
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="layout has-sidebar"', "form action=/", "main><div id=nav-page"])
+def test_elements_around_the_article_are_kept(wrapper):
+    page = f"""<nav>menu</nav><{wrapper}><p>before<article class="post share"><h1>Head</h1><p>text<div class="ad">buy</div></article>
+      <div class="comments"><article>I agree</article></div><aside><article>teaser</article></aside>"""
+    lines = html_text.page_lines(page)
+    assert [text for text, _ in lines if text != "before"] == ["Head", "text"] and lines[0][0] == "before"
+    assert html_text.page_lines("<div hidden><article>no</article></div><template><main>no</main></template>") == []
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(500):

@@ -4,7 +4,7 @@ Pages are put in order of host and path. Each is paired with the neighbour on it
 has the longest common start with its own, their lines of text are aligned by longest common
 subsequence, and shared lines are deleted: they belong to the site. Lines inside a declared
 article are exempt, since articles may quote each other. Elements that are never article text,
-such as menus, scripts or forms, are left out beforehand.
+such as menus, scripts or forms, are left out beforehand, unless they are wrapped around the article.
 """
 
 from __future__ import annotations
@@ -42,38 +42,62 @@ ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 
 
-def _framing(name: str, attributes: str, in_article: bool) -> bool:
+#: Place of an element that is left out whatever it holds.
+NEVER = -1
+
+
+def _framing(name: str, attributes: str, in_article: bool) -> bool | int:
+    """Whether an element frames an article; ``NEVER`` if it cannot be wrapped around one either."""
     if name in ("html", "body"):
         return False
     if name in NEVER_TEXT and not (name == "header" and in_article):
-        return True
+        return NEVER if name != "form" or HIDDEN.search(attributes) else True
     if not attributes or not attributes.strip():
         return False
+    if HIDDEN.search(attributes):
+        return NEVER
     hints = " ".join(HINT.findall(attributes))
-    return not FRAMING.isdisjoint(re.split(r"[^a-z]+", hints.lower())) and name != "main" or bool(HIDDEN.search(attributes))
+    return not FRAMING.isdisjoint(re.split(r"[^a-z]+", hints.lower())) and name != "main"
+
+
+def _wrappers(declared: list[tuple[str, int, tuple[int, ...]]]) -> set[int]:
+    """Framing elements around the page's articles, each given by name, number of framing elements
+    outside it, and places of these and its own if it is one.
+
+    Of several articles those in the fewest framing elements count, since comments and teasers are
+    often declared as articles too.
+    """
+    found: set[int] = set()
+    for kind in ARTICLE:
+        around = [(outside, len(frames), frames) for name, outside, frames in declared if name == kind and NEVER not in frames]
+        fewest = min((x[:2] for x in around), default=None)
+        found.update(*(frames for *count, frames in around if tuple(count) == fewest))
+    return found
 
 
 def page_lines(page: str | None) -> list[tuple[str, bool]]:
     """Text of each block in page order, and whether it is inside a declared article.
 
     White space within a block is one space and character references are decoded. Menus, forms,
-    scripts and other framing elements are left out.
+    scripts and other framing elements are left out, but not those around a declared article.
     """
     page = page or ""
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
+    declared: list[tuple[str, int, tuple[int, ...]]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, left out, in an article
-    left_out = inside = False
+    open_: list[tuple[str, tuple[int, ...], bool]] = []  # name, places of framing elements around, in an article
+    frames: tuple[int, ...] = ()
+    inside = False
 
     def end_block() -> None:
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                lines.append((text, inside))
+                lines.append((text, inside, frames))
             parts.clear()
 
     at, hit = 0, TAG.search(page)
     while hit:
-        if not left_out and hit.start() > at:
+        if NEVER not in frames and hit.start() > at:
             parts.append(page[at:hit.start()])
         at = hit.end()
         name = (hit[2] or "").lower()
@@ -96,22 +120,27 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
                 ended = ENDS_OPEN.get(name, set()) | {"p"}
                 while open_ and (open_[-1][0] in ended or open_[-1][0] in INLINE and any(n in ended for n, _, _ in open_)):
                     open_.pop()
-            before_out, before_in = open_[-1][1:] if open_ else (False, False)
-            out = before_out or _framing(name, hit[3], before_in)
+            before_out, before_in = open_[-1][1:] if open_ else ((), False)
+            out = before_out
+            if NEVER not in out and (framing := _framing(name, hit[3], before_in)):
+                out = (*out, NEVER if framing == NEVER else hit.start())
             if name in RAW:
                 close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = close.end() if close else len(page)
             elif out or name not in INLINE:
                 open_.append((name, out, before_in or name in ARTICLE))
-        now_out, now_in = open_[-1][1:] if open_ else (False, False)
-        if (now_out, now_in) != (left_out, inside):
+                if name in ARTICLE:
+                    declared.append((name, len(before_out), out))
+        now = open_[-1][1:] if open_ else ((), False)
+        if now != (frames, inside):
             end_block()
-            left_out, inside = now_out, now_in
+            frames, inside = now
         hit = TAG.search(page, at)
-    if not left_out:
+    if NEVER not in frames:
         parts.append(page[at:])
     end_block()
-    return lines
+    wrappers = _wrappers(declared)
+    return [(text, inside) for text, inside, frames in lines if wrappers.issuperset(frames)]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
