@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import byte_bpe, chat, html_text, language, line_dedup, nearest, packing, personal_data, simhash
+from wattline.llm import (alignment, byte_bpe, chat, exact_search, html_text, infill, language, line_dedup, nearest, packing,
+                          personal_data, simhash)
 from wattline.session import settle
 from wattline.sources.tables import read_table
 
@@ -102,3 +103,23 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, folder, "documents"))
     pieces = settle(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token_pieces")
     return packing.pack(pieces)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of tokens by two tokenizers in every document, and how common their links are."""
+    aligned = alignment.align(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that."""
+    made = infill.fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest integer inner product for every fiftieth vector."""
+    return exact_search.highest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
