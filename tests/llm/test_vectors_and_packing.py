@@ -1,9 +1,11 @@
 """Nearest neighbours, packing, and the corpus pipeline."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,6 +67,22 @@ def test_completion_needs_the_fewest_sequences():
         assert len(filled) == _fewest(lengths, capacity)
 
 
+def test_completion_tries_every_undominated_filling():
+    assert len(packing.complete(Counter([50, 48, 46, 34, 30, 25, 25, 22, 20]), 100)) == 3
+
+
+@pytest.mark.parametrize("pieces", [300, 1_000, 10_000])
+def test_completion_of_large_groups_ends(pieces):
+    rng = random.Random(pieces)
+    for _ in range(3):
+        lengths = [min(2048, int(rng.expovariate(1 / 900)) + 1) for _ in range(pieces)]
+        start = time.process_time()
+        filled = packing.complete(Counter(lengths))
+        assert time.process_time() - start < 20
+        assert sorted(x for f in filled for x in f) == sorted(lengths) and all(sum(f) <= 2048 for f in filled)
+        assert len(filled) <= len(packing.best_fit(Counter(lengths), 2048))
+
+
 def test_word_ids_equal_the_tokenizers(spark, sf001):
     import os
 

@@ -1,10 +1,12 @@
 """Packing tokenised documents into as few fixed-length sequences as possible.
 
-Sequences are completed one at a time around the largest document left. Completions are tried in
-order of waste, fewer and larger documents first, since those dominate what splitting them gives.
-A branch ends once its waste shows that it cannot need fewer sequences than the best packing so
-far, which at first is the best-fit one. Documents are dealt to groups by a hash, and each group
-is packed by one task; a group has thousands of sequences, so what it can waste at its end is small.
+Sequences are completed one at a time around the largest document left. Fillings are tried in order
+of waste, those of few and large documents first; one is left out if another dominates it, that is
+if a document left over could join it or take the place of some of its documents. A branch ends once
+its waste shows that it cannot need fewer sequences than the best packing so far, which at first is
+the best-fit one. The search ends after a number of look-ups, and the best packing found stands.
+Documents are dealt to groups by a hash, and each group is packed by one task; a group has
+thousands of sequences, so what it can waste at its end is small.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
 #: About so many pieces are packed together.
 GROUP_PIECES = 10_000
+#: Look-ups of lengths in the search for a better packing: in all, and for fillings of one sum.
+LOOKS = 20_000
+LOOKS_PER_SUM = 2_000
 #: Words whose ids a task remembers.
 WORDS_KEPT = 500_000
 
@@ -146,122 +151,147 @@ def best_fit(counts: Counter, capacity: int) -> list[list[int]]:
     return bins
 
 
+def sums(lengths: list[int]) -> int:
+    """Sums that some of the lengths give, as bits."""
+    found = 1
+    for length in lengths:
+        found |= found << length
+    return found
+
+
+def raised(bits: int, most: int) -> int:
+    """The numbers given as bits, and those up to ``most`` higher."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        bits, done = bits | bits << step, done + step
+    return bits
+
+
 class Remaining:
     """Lengths not yet packed: how many of each, and sets of them as bits, in both directions."""
 
-    def __init__(self, counts: Counter, capacity: int):
-        self.counts, self.capacity, self.bits, self.mirrored = Counter(), capacity, 0, 0
+    def __init__(self, counts: Counter, capacity: int, looks: int):
+        self.counts, self.capacity, self.looks, self.bits, self.mirrored = Counter(), capacity, looks, 0, 0
         for length, n in counts.items():
-            self.add(length, n)
+            self.add([length], n)
 
-    def add(self, length: int, n: int) -> None:
-        before = self.counts[length]
-        self.counts[length] = before + n
-        if (before > 0) != (before + n > 0):
-            self.bits ^= 1 << length
-            self.mirrored ^= 1 << (self.capacity - length)
+    def add(self, lengths: list[int], n: int) -> None:
+        for length in lengths:
+            before = self.counts[length]
+            self.counts[length] = before + n
+            if (before > 0) != (before + n > 0):
+                self.bits ^= 1 << length
+                self.mirrored ^= 1 << (self.capacity - length)
 
     def largest(self, most: int) -> int:
+        """The largest length left of at most that many tokens, or -1."""
+        self.looks -= 1
         return (self.bits & ((2 << most) - 1)).bit_length() - 1 if most > 0 else -1
 
-    def pair(self, total: int, most: int) -> tuple[int, int] | None:
-        """The pair of that sum with the largest member, up to ``most``."""
+    def reachable(self, room: int) -> int:
+        """Sums up to ``room`` that the lengths left can give, as bits; all, once ``room`` is one."""
+        found, every = 1, (2 << room) - 1
+        bits = self.bits & every
+        while bits and not found >> room:
+            length = (bits & -bits).bit_length() - 1
+            bits &= bits - 1
+            for _ in range(min(self.counts[length], room // length)):
+                found |= found << length & every
+        return every if found >> room else found
+
+    def pairs(self, total: int, most: int) -> Iterator[list[int]]:
+        """Pairs of that sum, of lengths up to ``most``, the largest first."""
+        self.looks -= 1
         both = self.bits & (self.mirrored >> (self.capacity - total)) & ((2 << min(most, total)) - 1)
         while both:
             a = both.bit_length() - 1
             if 2 * a < total:
-                return None
+                return
             if 2 * a != total or self.counts[a] > 1:
-                return a, total - a
+                yield [a, total - a]
             both ^= 1 << a
-        return None
 
-    def fillings(self, room: int) -> Iterator[list[int]]:
-        """Undominated ways to fill ``room``, from the least waste up; the last is to leave it empty."""
-        first = self.largest(room)
-        if first <= 0:
+    def exactly(self, total: int) -> Iterator[list[int]]:
+        """Fillings of that sum, fewer and larger lengths first."""
+        least, tries = (self.bits & -self.bits).bit_length() - 1, LOOKS_PER_SUM
+        for size in range(max(2, -(-total // max(1, self.largest(total)))), total // least + 1):
+            chosen, rest, most = [], total, total
+            while tries > 0 and self.looks > 0:
+                tries, wanted, length = tries - 1, size - len(chosen), 0
+                if wanted > 2:
+                    length = self.largest(min(most, rest - least * (wanted - 1)))
+                else:
+                    for pair in self.pairs(rest, most):
+                        self.add(pair, -1)
+                        yield [*chosen, *pair]
+                        self.add(pair, 1)
+                if length * wanted >= rest:
+                    self.add([length], -1)
+                    chosen.append(length)
+                    rest, most = rest - length, length
+                elif chosen:
+                    length = chosen.pop()
+                    self.add([length], 1)
+                    rest, most = rest + length, length - 1
+                else:
+                    break
+            self.add(chosen, 1)
+
+    def dominated(self, filling: list[int], waste: int) -> bool:
+        """Whether a length left could take the place of some of the filling, or join it."""
+        self.looks -= 1
+        if self.bits & ((2 << waste) - 1):
+            return True
+        alone = sum(1 << length for length in {*filling}) | 1
+        return bool(self.bits & (raised(sums(filling) & ~alone, waste) | raised(alone, waste) & ~alone))
+
+    def fillings(self, room: int, spare: int) -> Iterator[list[int]]:
+        """Undominated ways to fill ``room`` that waste at most ``spare``, from the least waste up.
+
+        What this yields, like what ``exactly`` does, isn't left until it is asked for more.
+        """
+        if self.largest(room) <= 0:
             yield []
             return
-        taken = []
-        while room > 3 * first:
-            taken.append(first)
-            self.add(first, -1)
-            room -= first
-            first = self.largest(min(room, first))
-            if first <= 0:
-                break
-        for length in taken:
-            self.add(length, 1)
-        if taken:
-            left = Counter(taken)
-            for length, n in left.items():
-                self.add(length, -n)
-            rest = list(self._close(room))
-            for length, n in left.items():
-                self.add(length, n)
-            yield from (taken + more for more in rest)
-        else:
-            yield from self._close(room)
-
-    def _close(self, room: int) -> Iterator[list[int]]:
-        for total in range(room, 0, -1):
+        reachable = self.reachable(room)
+        for total in range(room, max(0, room - spare - 1), -1):
             if self.bits >> total & 1:
+                self.add([total], -1)
                 yield [total]
+                self.add([total], 1)
                 return
-            if found := self.pair(total, total):
-                yield [*found]
-                continue
-            third, tries = self.largest(total), 0
-            while third * 3 >= total and tries < 64:
-                self.add(third, -1)
-                found = self.pair(total - third, third)
-                self.add(third, 1)
-                if found:
-                    yield [third, *found]
-                    break
-                third, tries = self.largest(third - 1), tries + 1
-        yield []
+            if reachable >> total & 1:
+                yield from (f for f in self.exactly(total) if not self.dominated(f, room - total))
 
 
-def complete(counts: Counter, capacity: int = CAPACITY, steps: int = 50_000) -> list[list[int]]:
+def complete(counts: Counter, capacity: int = CAPACITY, looks: int = LOOKS) -> list[list[int]]:
     """Lengths of each sequence, by bin completion; at worst the best-fit packing.
 
-    ``steps`` bounds the completions tried beyond one for each sequence.
+    ``looks`` bounds the look-ups beyond a few for each sequence.
     """
     best, total = best_fit(counts, capacity), sum(length * n for length, n in counts.items())
-    left, steps = Remaining(counts, capacity), steps + len(best)
+    left = Remaining(counts, capacity, looks + 20 * len(best))
     spare = (len(best) - 1) * capacity - total
-    path: list[tuple[list[int], Iterator[list[int]], int]] = []
-    current: tuple[int, Iterator[list[int]]] | None = None
-    while spare >= 0 and steps > 0:
-        if current is None:
-            largest = left.largest(capacity)
-            if largest <= 0:
-                best = [filled for filled, _, _ in path]
-                spare -= capacity
-            else:
-                left.add(largest, -1)
-                current = largest, left.fillings(capacity - largest)
-        if current is not None:
-            steps -= 1
-            largest, ways = current
-            more = next(ways, None)
-            waste = capacity - largest - sum(more) if more is not None else 0
-            if more is not None and waste <= spare:
-                for length in more:
-                    left.add(length, -1)
-                path.append(([largest, *more], ways, waste))
-                spare -= waste
-                current = None
-                continue
-            left.add(largest, 1)
-        if not path:
+    path: list[tuple[int, Iterator[list[int]], list[int]]] = []
+    while spare >= 0 and left.looks > 0:
+        largest = left.largest(capacity)
+        if largest <= 0:
+            best, spare = [[first, *filling] for first, _, filling in path], spare - capacity
+        else:
+            left.add([largest], -1)
+            path.append((largest, left.fillings(capacity - largest, spare), [capacity - largest]))
+        while path:
+            largest, ways, before = path.pop()
+            spare += capacity - largest - sum(before)
+            filling = next((f for f in ways if capacity - largest - sum(f) <= spare), None)
+            if filling is not None:
+                path.append((largest, ways, filling))
+                spare -= capacity - largest - sum(filling)
+                break
+            left.add([largest], 1)
+        else:
             break
-        filled, ways, waste = path.pop()
-        spare += waste
-        for length in filled[1:]:
-            left.add(length, 1)
-        current = filled[0], ways
     return best
 
 
