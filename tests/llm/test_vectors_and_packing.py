@@ -34,6 +34,10 @@ def test_nearest_against_all_pairs(spark):
         assert all(score == scores[v] for v, score in got)
         assert [v for v, _ in got] == [v for v, _ in sorted(got, key=lambda x: (-x[1], x[0]))]
     assert hits >= 0.9 * 10 * len(found)
+    long = int((data * data).sum(axis=1).argmax())
+    again = table.where(F.col("vec_id") == long).unionByName(table)
+    twin = nearest.nearest(again, F.col("vec_id") == long, k=10, block=128).where("rank = 1").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in twin] == 2 * [(long, long, float((data[long] * data[long]).sum()))]
     assert nearest.nearest(table.where("vec_id > 999"), F.lit(True)).count() == 0
 
 

@@ -3,9 +3,11 @@
 One more component makes all vectors equally long, so that the largest inner product is the
 smallest distance. Vectors are projected to a few dimensions by Gaussian weights; the projected
 squared distance over the real one then follows a chi-square distribution. The projections are
-divided by a kd-tree. A query verifies projected neighbours from the nearest on, first in its own
-cell, then in every cell that can still hold one, and stops when the chi-square test says that an
-unseen vector is unlikely to be closer than the last of its best.
+divided by a kd-tree into cells, and within a cell into leaves. A query verifies projected
+neighbours leaf by leaf from the nearest on, first in its own cell, then in every cell that can
+still hold one, and stops when the chi-square test says that an unseen vector is unlikely to be
+closer than the last of its best. Queries that have come to the same leaf are verified together, by
+one matrix product.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from wattline.session import settle
 DIMENSIONS = 8
 #: Chance that a true neighbour has been seen when the search for it ends.
 SURE = 0.97
-#: Vectors that one task searches, and queries that it searches for.
+#: Vectors that one task searches, those of a leaf, and queries that it searches for.
 BLOCK = 8_192
+LEAF = 256
 QUERIES = 50_000
 #: Vectors from which the tree's cuts are taken; all vectors are in the tree.
 SAMPLE = 20_000
@@ -65,23 +67,55 @@ def box_distances(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
     return np.stack([(np.maximum(0, np.maximum(low - points, points - high)) ** 2).sum(axis=1) for low, high in boxes], axis=1)
 
 
-def search(query: np.ndarray, near: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: int, k: int,
-           radius: float, bound: float, limit: float) -> list[tuple[float, int]]:
-    """The best ``k`` of a block as (score, id). ``near``: squared projected distances to the query;
-    ``bound``: squared distance to beat."""
-    order = np.argsort(near, kind="stable")
-    length = float(query @ query) + radius
-    best: list[tuple[float, int]] = []
-    at, step = 0, 128
-    while at < len(order) and near[order[at]] <= limit * bound + 1e-9 * radius:
-        batch = order[at:at + step]
-        scores = (vectors[batch] * query).sum(axis=1)
-        best += [(s, i) for s, i in zip(scores.tolist(), ids[batch].tolist()) if i != own]
-        best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        if len(best) == k:
-            bound = min(bound, max(0.0, length - 2 * best[-1][0]))
-        at, step = at + step, 2 * step
-    return best
+def leaves_of(points: np.ndarray) -> list[np.ndarray]:
+    """Places of the points of each kd-tree leaf."""
+    todo, leaves = [np.arange(len(points))], []
+    while todo:
+        own = todo.pop()
+        if len(own) <= LEAF:
+            leaves.append(own)
+        else:
+            side = int(np.argmax(np.ptp(points[own], axis=0)))
+            own = own[np.argpartition(points[own, side], len(own) // 2)]
+            todo += [own[:len(own) // 2], own[len(own) // 2:]]
+    return leaves
+
+
+def search(queries: np.ndarray, flat_queries: np.ndarray, own: np.ndarray, bound: np.ndarray, vectors: np.ndarray,
+           flat: np.ndarray, rows: np.ndarray, k: int, radius: float, limit: float) -> np.ndarray:
+    """Places of each query's best ``k`` vectors of a block, best first, ties to the earlier; -1: none left.
+
+    ``flat_queries`` and ``flat`` are projected; ``own`` names the row among ``rows`` that is the
+    query itself; ``bound`` is the squared distance to beat.
+    """
+    leaves, n = leaves_of(flat), len(vectors)
+    far = box_distances(flat_queries, np.array([[flat[x].min(axis=0), flat[x].max(axis=0)] for x in leaves]))
+    turn = far.argsort(axis=1)
+    # A key holds a rounded score and a place, so that equal vectors are told apart by place alone,
+    # although a matrix product may give their scores different last digits.
+    lengths = (queries * queries).sum(axis=1)
+    scale = 2.0 ** 36 / (math.sqrt(radius * max(radius, lengths.max(initial=0))) or 1)
+    best = np.full((len(queries), k), np.inf)
+    for step in range(len(leaves)):
+        last = best[:, -1]
+        worst = np.where(np.isinf(last), -np.inf, -np.floor(np.where(np.isinf(last), 0, last) / n) / scale)
+        reach = limit * np.minimum(bound, np.maximum(0, lengths + radius - 2 * worst)) + 1e-9 * radius
+        asking = np.flatnonzero(far[np.arange(len(queries)), turn[:, step]] <= reach)
+        if not len(asking):
+            break
+        asking = asking[turn[asking, step].argsort(kind="stable")]
+        for part in np.split(asking, np.flatnonzero(np.diff(turn[asking, step])) + 1):
+            leaf = leaves[turn[part[0], step]]
+            keys = leaf - np.rint(queries[part] @ vectors[leaf].T * scale) * n
+            keys[own[part][:, None] == rows[leaf]] = np.inf
+            best[part] = np.sort(np.partition(np.concatenate([best[part], keys], axis=1), k - 1, axis=1)[:, :k], axis=1)
+    return np.where(np.isinf(best), -1, np.where(np.isinf(best), 0, best) % n).astype(np.int64)
+
+
+def matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix of doubles."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, sure: float = SURE, block: int = BLOCK) -> DataFrame:
@@ -90,14 +124,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sure: float = SURE
     ``vectors`` has ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, the inner product in double precision; ties go to the smaller ``vec_id``.
     Vectors that are null, zero, of an unusual length or with a null or non-finite component take
-    no part. Of rows with one ``vec_id``, the first by value does.
+    no part, nor do rows without a ``vec_id``. Rows that repeat a ``vec_id`` are rows of their own.
     """
     bad = "exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    rows = (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
+    rows = (vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("bigint").alias("vec_id"), "embedding",
                            F.coalesce(queries, F.lit(False)).alias("asks"))
             .where(f"vec_id is not null and embedding is not null and not {bad} and exists(embedding, x -> x <> 0)"))
-    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks"))
-    square = F.expr("aggregate(embedding, 0D, (s, x) -> s + x * x)")
+    square = F.expr("aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x))")
     sizes = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(square).alias("most"),
                                                                 F.count_if("asks").alias("asking")).collect()
     out = "query_id bigint, rank int, vec_id bigint, score double"
@@ -117,59 +150,58 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sure: float = SURE
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = np.array(batch.column(1).to_pylist()).reshape(-1, size)
-            cell = box_distances(projected(data, False), boxes).argmin(axis=1) if len(data) else np.zeros(0)
-            home = box_distances(projected(data, True), boxes).argmin(axis=1) if len(data) else np.zeros(0)
+            data = matrix(batch["embedding"], size)
+            cell, home = (box_distances(projected(data, query), boxes).argmin(axis=1) for query in (False, True))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32()), pa.array(home, pa.int32())],
-                                             ["vec_id", "embedding", "asks", "cell", "home"])
+                                             [*batch.schema.names, "cell", "home"])
 
-    placed = settle(rows.select("vec_id", "embedding", "asks").mapInArrow(
-        place, "vec_id bigint, embedding array<double>, asks boolean, cell int, home int"), "placed_vectors")
+    placed = settle(rows.mapInArrow(place, ", ".join(f"{n} {t}" for n, t in rows.dtypes) + ", cell int, home int"), "placed_vectors")
     held = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
     parts = F.element_at(F.create_map(*[F.lit(x) for c, n in held.items() for x in (c, -(-n // block))]), F.col("cell"))
-    turns = -(-asking // QUERIES)
-    blocks = placed.select("vec_id", "embedding", "cell", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"),
-                           F.explode(F.sequence(F.lit(0), F.lit(max(0, turns - 1)))).alias("turn"))
+    turns = max(1, -(-asking // QUERIES))
+    blocks = placed.select(F.col("row").alias("place"), F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.col("cell").alias("in"),
+                           F.pmod(F.xxhash64("row"), parts).cast("int").alias("of"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("at"))
 
     def look(asked: DataFrame) -> DataFrame:
         """Best of each block for each query; ``asked`` has ``cells`` and ``bound``."""
-        asked = (asked.select("vec_id", "embedding", "bound", F.explode("cells").alias("cell"))
+        asked = (asked.select("row", "vec_id", "embedding", "bound", F.explode("cells").alias("cell"))
                  .where(F.col("cell").isin([*held]))
                  .select("*", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))).alias("part"),
-                         F.pmod(F.hash("vec_id"), F.lit(max(1, turns))).cast("int").alias("turn")))
+                         F.pmod(F.hash("row"), F.lit(turns)).cast("int").alias("turn")))
 
-        def run(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-            found = []
+        def run(q: pa.Table, v: pa.Table) -> pa.Table:
+            asker, place, scores = np.zeros((3, 0), np.int64)
             if len(q) and len(v):
-                data, ids = np.stack(v["embedding"].to_numpy()), v["vec_id"].to_numpy()
-                flat = projected(data, False)
-                for own, bound, query in zip(q["vec_id"], q["bound"], q["embedding"]):
-                    query = np.asarray(query)
-                    near = ((flat - projected(query[None], True)) ** 2).sum(axis=1)
-                    found += [(own, i, s) for s, i in search(query, near, data, ids, own, k, radius, bound, limit)]
-            return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
-                {"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-        key = ["cell", "part", "turn"]
-        return asked.groupBy(*key).cogroup(blocks.groupBy(*key)).applyInPandas(run, "query_id bigint, vec_id bigint, score double")
+                v = v.sort_by([("id", "ascending"), ("place", "ascending")])
+                query, data = matrix(q["embedding"], size), matrix(v["vector"], size)
+                best = search(query, projected(query, True), q["row"].to_numpy(), q["bound"].to_numpy(), data, projected(data, False),
+                              v["place"].to_numpy(), k, radius, limit)
+                asker, nth = np.nonzero(best >= 0)
+                place = best[asker, nth]
+                scores = (data[place] * query[asker]).sum(axis=1)
+            return pa.table([q["row"].take(pa.array(asker)), q["vec_id"].take(pa.array(asker)), v["id"].take(pa.array(place)),
+                             pa.array(scores, pa.float64())], ["row", "query_id", "vec_id", "score"])
+
+        return (asked.groupBy("cell", "part", "turn").cogroup(blocks.groupBy("in", "of", "at"))
+                .applyInArrow(run, "row bigint, query_id bigint, vec_id bigint, score double"))
 
     asks = placed.where("asks")
-    first = settle(look(asks.select("vec_id", "embedding", F.lit(float("inf")).alias("bound"), F.array("home").alias("cells"))), "home_cell")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    last = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("query_id", "score")
+    first = settle(look(asks.select("row", "vec_id", "embedding", F.lit(float("inf")).alias("bound"), F.array("home").alias("cells"))), "home_cell")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
+    last = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("row", "score")
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = np.array(batch.column(1).to_pylist()).reshape(-1, size)
-            worst = batch.column(3).to_numpy(zero_copy_only=False).astype(float)
+            data = matrix(batch["embedding"], size)
+            worst = batch["score"].to_numpy(zero_copy_only=False).astype(float)
             bound = np.where(np.isnan(worst), np.inf, np.maximum(0, (data * data).sum(axis=1) + radius - 2 * worst))
             open_ = box_distances(projected(data, True), boxes) <= limit * bound[:, None] + 1e-9 * radius
-            open_[np.arange(len(data)), batch.column(2).to_numpy()] = False
+            open_[np.arange(len(data)), batch["home"].to_numpy()] = False
             cells = pa.array([np.flatnonzero(x).tolist() for x in open_], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bound), cells],
-                                             ["vec_id", "embedding", "bound", "cells"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["vec_id"], batch["embedding"], pa.array(bound), cells],
+                                             ["row", "vec_id", "embedding", "bound", "cells"])
 
-    onward = (asks.join(last, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", "home", "score")
-              .mapInArrow(reach, "vec_id bigint, embedding array<double>, bound double, cells array<int>"))
+    onward = (asks.join(last, "row", "left").select("row", "vec_id", "embedding", "home", "score")
+              .mapInArrow(reach, f"row bigint, vec_id bigint, embedding {dict(asks.dtypes)['embedding']}, bound double, cells array<int>"))
     return (first.unionByName(look(onward)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
