@@ -27,7 +27,10 @@ LONG_CHARS = 60
 WORD_PART = 10
 #: Lines without words of 14 characters have no two words, with the space and a new character, of over
 #: 28. From 300 characters on that is within a tenth, so there every changed character is a changed word.
-ONLY_WORDS = "length(line) >= 300 and not line rlike '[^ ]{14}'"
+ONLY_WORDS = "chars >= 300 and not line rlike '[^ ]{14}'"
+#: Variants that a task returns at a time.
+HELD = 200_000
+BLANK = "ltrim(' \t\r', line) = ''"
 PLACE = ["doc_id", "body", "line_no"]
 HALVES = [f"k{i}" for i in range(8)]
 
@@ -36,21 +39,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Non-blank lines with their place; ``body`` tells texts under one ``doc_id`` apart."""
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("body"),
                         F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-            .where("trim(translate(line, '\t\r', '  ')) <> ''"))
+            .where(f"not {BLANK}"))
 
 
 def _halves() -> list[str]:
     """Hashes of the first and last half, for the line's own length and for one less: four by
-    characters, then four by words."""
-    half = "if(length(line) >= {min} and not ({only}), xxhash64({side}, length(line) - {less}, {part}), null)"
-    cut = "(length(line) - {less}) div 2"
-    chars = [half.format(min=NEAR_CHARS, only=ONLY_WORDS, side=side, less=less, part=part.format(cut=cut.format(less=less), less=less))
+    characters, then four by words. Needs the columns ``chars`` and ``spaces``, how many a line has, and
+    ``by_chars``, whether a character is an edit."""
+    half = "if(by_chars, xxhash64({side}, chars - {less}, {part}), null)"
+    chars = [half.format(side=side, less=less, part=part.format(less=less))
              for less in (0, 1) for side, part in (
-                 (0, "left(line, int({cut}))"), (1, "right(line, int(length(line) - {less} - {cut}))"))]
-    half = "if(length(line) >= {min} and {count} > 0, xxhash64({side}, {count}, substring_index(line, ' ', int({part}))), null)"
+                 (0, "left(line, int((chars - {less}) div 2))"), (1, "right(line, int(chars - {less} - (chars - {less}) div 2))"))]
+    half = "if(chars >= {min} and {count} > 0, xxhash64({side}, {count}, substring_index(line, ' ', int({part}))), null)"
     words = [half.format(min=LONG_CHARS, side=side, count=count, part=part.format(count=count))
-             for count in ("(length(line) - length(replace(line, ' ', '')) + 1)", "(length(line) - length(replace(line, ' ', '')))")
-             for side, part in ((2, "{count} div 2"), (3, "{count} div 2 - {count}"))]
+             for count in ("(spaces + 1)", "spaces") for side, part in ((2, "{count} div 2"), (3, "{count} div 2 - {count}"))]
     return chars + words
 
 
@@ -116,9 +118,13 @@ def _variants(lines: DataFrame) -> DataFrame:
     same place, meets its like; 1: the whole line, meets 2: a longer line without one character.
     Two words or none in place of one have the role 2 too, and meet the one word's 0."""
 
+    def made(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["variant", "role", "at"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            for row, (line, by_chars, by_words) in enumerate(zip(*(batch.column(k).to_pylist() for k in (3, 4, 5)))):
+            for at, line, by_chars, by_words in zip(*(column.to_pylist() for column in batch.columns)):
                 keys, roles = [], []
                 if by_chars:
                     less, whole = variant_hashes(line)
@@ -130,24 +136,26 @@ def _variants(lines: DataFrame) -> DataFrame:
                 if by_words:
                     keys, roles = [*keys, *word_variants(line)], [*roles, 0, 2]
                 roles = np.repeat(np.array(roles, np.int32), [len(k) for k in keys])
-                keys = np.concatenate(keys).view(np.int64)
-                place = [pa.array(np.full(len(keys), batch.column(k)[row].as_py())) for k in range(3)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(roles), place[0], place[1],
-                                                  place[2].cast(pa.int32())], ["variant", "role", *PLACE])
+                found.append((np.concatenate(keys).view(np.int64), roles, np.full(len(roles), at)))
+                held += len(roles)
+                if held > HELD:
+                    yield made(found)
+                    found, held = [], 0
+        if found:
+            yield made(found)
 
-    return lines.select(*PLACE, "line", "by_chars", "by_words").mapInArrow(
-        run, "variant bigint, role int, doc_id bigint, body bigint, line_no int")
+    return lines.select("at", "line", "by_chars", "by_words").mapInArrow(run, "variant bigint, role int, at bigint")
 
 
 def _compared(met: DataFrame) -> DataFrame:
-    """Places of those lines that are one edit from the other line they met."""
+    """Numbers of those lines that are one edit from the other line they met."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [nearly_equal(*pair) for pair in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
-            yield batch.select(PLACE).filter(pa.array(near, pa.bool_()))
+            near = [nearly_equal(*pair) for pair in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield batch.select(["at"]).filter(pa.array(near, pa.bool_()))
 
-    return met.select("line_at.*", "line", "other").mapInArrow(run, "doc_id bigint, body bigint, line_no int")
+    return met.select("at", "line", "other").mapInArrow(run, "at bigint")
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -162,16 +170,18 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                    .select("doc_id", "body", "chars", "words", F.explode(F.array_union("chars", "words")).alias("line_no"),
                            F.split("text", "\n", -1).alias("all"))
                    .select(*PLACE, F.expr("all[line_no]").alias("line"), F.expr("array_contains(chars, line_no)").alias("by_chars"),
-                           F.expr("array_contains(words, line_no)").alias("by_words")), "similar_lines")
-    variants, place = _variants(lines), F.struct(*PLACE)
-    earliest = variants.groupBy("variant").agg(F.min(F.when(F.col("role") != 2, place)).alias("one"),
-                                               F.min(F.when(F.col("role") != 1, place)).alias("other"))
-    met = (variants.join(earliest, "variant")
-           .select(place.alias("line_at"), F.expr("if(role = 2, one, other)").alias("other_at"))
-           .where("other_at < line_at").distinct())
-    text_at = lines.select(place.alias("at"), "line")
-    return _compared(met.join(text_at.withColumnsRenamed({"at": "line_at"}), "line_at")
-                     .join(text_at.withColumnsRenamed({"at": "other_at", "line": "other"}), "other_at")).distinct()
+                           F.expr("array_contains(words, line_no)").alias("by_words"))
+                   .orderBy(*PLACE).withColumn("at", F.monotonically_increasing_id()), "similar_lines")
+    # Numbers in the order of places, so that finding the earliest line needs no sorting.
+    variants = _variants(lines)
+    shared = settle(variants.groupBy("variant").agg(F.min(F.expr("if(role <> 2, at, null)")).alias("one"),
+                                                    F.min(F.expr("if(role <> 1, at, null)")).alias("other"), F.max("at").alias("last"))
+                    .where("least(one, other) < last"), "shared_variants")
+    met = (variants.join(shared, "variant").selectExpr("at", "if(role = 2, one, other) as other_at")
+           .where("other_at < at").distinct())
+    near = _compared(met.join(lines.select("at", "line"), "at")
+                     .join(lines.select(F.col("at").alias("other_at"), F.col("line").alias("other")), "other_at"))
+    return lines.join(near.distinct(), "at", "left_semi").select(*PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -182,7 +192,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` and text) are treated alike; rows without a ``doc_id`` come back unchanged. Other
     columns are returned as they are.
     """
-    hashed = _lines(docs.where("doc_id is not null")).selectExpr(
+    lines = _lines(docs.where("doc_id is not null")).selectExpr(
+        *PLACE, "line", "length(line) as chars", "octet_length(line) - octet_length(replace(line, ' ', '')) as spaces")
+    lines = lines.withColumn("by_chars", F.expr(f"chars >= {NEAR_CHARS} and not ({ONLY_WORDS})"))
+    hashed = lines.selectExpr(
         *PLACE, "xxhash64(line) as h1", "xxhash64(1, line) as h2", *[f"{e} as {k}" for k, e in zip(HALVES, _halves())])
     firsts = settle(hashed.groupBy("h1", "h2").agg(
         F.min(F.struct(*PLACE)).alias("place"), *[F.first(k).alias(k) for k in HALVES])
@@ -191,8 +204,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = firsts.join(near, PLACE, "left_anti").groupBy("doc_id", "body").agg(F.collect_set("line_no").alias("kept"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("body"))
     text = F.expr("array_join(filter(split(row.text, '\n', -1), (line, n) -> "
-                  "trim(translate(line, '\t\r', '  ')) = '' or array_contains(kept, n)), '\n')")
+                  "array_contains(kept, n) or " + BLANK + "), '\n')")
     text = F.when(F.col("doc_id").isNull(), F.col("row.text")).otherwise(text)
-    rows = rows.join(kept.withColumn("kept", F.array_sort("kept")), ["doc_id", "body"], "left")
+    # The numbers of a text's lines are far smaller than the text, so they are hashed and texts needn't be sorted.
+    rows = rows.join(kept.withColumn("kept", F.array_sort("kept")).hint("shuffle_hash"), ["doc_id", "body"], "left")
     rows = rows.withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
