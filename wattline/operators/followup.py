@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY
@@ -25,7 +25,7 @@ def failure_alerts(failures: DataFrame, landings: DataFrame, runs: DataFrame) ->
         "unique": F.lit("Duplicate rows found based on PK subset"),
         "volume": failure_reason("Volume check failed: %d rows found", F.col("actual")),
     }
-    reason = F.when(F.col("http_status") != 200, failure_reason("Failed to fetch data: %d", F.col("http_status")))
+    reason = F.when(~F.col("http_status").eqNullSafe(200), failure_reason("Failed to fetch data: %s", F.col("http_status")))
     for check, text in said.items():
         reason = reason.when(F.col("failed_check") == check, text)
     fetched_by = landings.select("batch_key", "run_id").join(
@@ -44,7 +44,7 @@ def unloaded_days(runs: DataFrame, landings: DataFrame, verdicts: DataFrame) ->
     own = runs.where(F.col("flow").startswith(INGEST_PREFIX))
     dated = run_dates(own)
     span = dated.agg(F.min("logical_date").alias("a"), F.max("logical_date").alias("b"))
-    ran = dated.groupBy("flow", "logical_date").agg(F.bool_or(F.col("state").isin("running", "queued")).alias("open"))
+    ran = dated.groupBy("flow", "logical_date").agg(F.bool_or(F.coalesce(F.col("state").isin("running", "queued"), F.lit(False))).alias("open"))
     days = (own.select("flow").distinct().select(
         "flow", F.explode(F.sequence(span.select("a").scalar(), span.select("b").scalar())).alias("logical_date"))
         .withColumn("target_date", target_date(F.col("logical_date")))
@@ -86,3 +86,23 @@ def late_arrival_profile(landings: DataFrame, parsed: DataFrame, loaded: DataFra
     changes = F.col("stored") & F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("stored_value"))
     return (late.join(stored, key, "left").groupBy("shard", F.datediff("requested", "period").alias("days_late"))
             .agg(F.count("*").alias("records"), F.count_if(changes).alias("changes")))
+
+
+def values_as_known(offers: DataFrame, key: tuple[str, ...] = DAILY.stored_key) -> DataFrame:
+    """How long each value of each key was the newest known one: ``known_from`` until before ``known_until``.
+
+    ``offers`` holds the mapped records of passing documents. Of documents fetched at the same time
+    the one with the largest ``batch_key`` counts. Documents that repeat the known value start no new
+    row; the newest value's ``known_until`` is null.
+    """
+    known = offers.groupBy(*key, F.col("fetched_at").alias("known_from")).agg(F.max_by(F.struct("value"), F.struct("batch_key", "pos")).alias("new"))
+    in_time = Window.partitionBy(*key).orderBy("known_from")
+    changes = known.withColumn("old", F.lag("new").over(in_time)).where("old is null or not old.value <=> new.value")
+    return changes.select(*key, F.col("new.value").alias("value"), "known_from", F.lead("known_from").over(in_time).alias("known_until"))
+
+
+def known_at(history: DataFrame, times: list) -> DataFrame:
+    """The values known at each of ``times``, given with them as ``known_at``."""
+    asked = F.array(*[F.lit(t).cast("timestamp") for t in times]).cast("array<timestamp>")
+    during = F.filter(asked, lambda t: (t >= F.col("known_from")) & (F.col("known_until").isNull() | (t < F.col("known_until"))))
+    return history.select(F.explode(during).alias("known_at"), *[c for c in history.columns if not c.startswith("known_")])

@@ -79,3 +79,27 @@ def run_health(runs: DataFrame) -> DataFrame:
         F.max(seconds).alias("max_duration_s"),
         F.avg(seconds).alias("avg_duration_s"),
     )
+
+
+def overlapping_runs(runs: DataFrame) -> DataFrame:
+    """Pairs of runs of one flow that were active at the same time, and when.
+
+    A run is active from its start until before its end; one in the state 'running' that has no end
+    still is. Runs are numbered by start. The later runs that overlap one are those that start before
+    its end, which are the next ones by number, so only pairs that overlap are ever formed.
+    """
+    active = runs.where("end_ts > start_ts or end_ts is null and state = 'running'").select("flow", "run_id", "start_ts", "end_ts")
+    in_flow = Window.partitionBy("flow")
+    # Where a run ends as another starts, the end comes first: they don't overlap.
+    events = active.select("*", F.inline(F.array(
+        F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("starts")),
+        F.struct(F.coalesce("end_ts", F.expr("timestamp '9999-12-31'")).alias("at"), F.lit(0).alias("starts")))))
+    order = in_flow.orderBy("at", "starts", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = events.withColumn("started", F.sum("starts").over(order))
+    numbered = counted.where("starts = 1").select("flow", "run_id", "start_ts", "end_ts", F.col("started").alias("number"))
+    last = counted.where("starts = 0").select(F.col("run_id").alias("id"), F.col("started").alias("last"))
+    first = (numbered.join(last, F.col("run_id") == F.col("id")).where("last > number")
+             .select("flow", F.col("run_id").alias("a"), F.col("end_ts").alias("end_a"), F.explode(F.expr("sequence(number + 1, last)")).alias("number")))
+    return first.join(numbered, ["flow", "number"]).select(
+        "flow", F.least("a", "run_id").alias("run_id"), F.greatest("a", "run_id").alias("other_run_id"),
+        F.col("start_ts").alias("overlap_start"), F.least("end_a", "end_ts").alias("overlap_end"))

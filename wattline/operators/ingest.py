@@ -4,7 +4,8 @@ All batches of a run are handled by one set of jobs; only counts reach the drive
 text is parsed once, into a staging table of plain columns that the gate, the set-aside and the
 load all read. Verdicts, rejected records and ledger entries are written as tables next to the
 stored table, in folders named after the run's set of documents. Running the same documents again,
-after a crash or on purpose, overwrites those folders and inserts only what is still missing; the
+after a crash or on purpose, overwrites those folders, replaces the rows that it had appended and
+inserts only keys that are still missing; the
 ledger is written last, so a document with a ledger entry is fully loaded.
 """
 
@@ -82,7 +83,7 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
 
     quarantine(verdicts, parsed).write.mode("overwrite").parquet(f"{workspace}/quarantine/{contract.feed}/run={run}")
 
-    previous = table.read().count() if count_rows else 0
+    previous = table.read().count() if count_rows and mode == "keyed" else 0
     rows = mapped_passing(contract, landings, parsed, verdicts)
     if mode == "keyed":
         # Every attempt's rows are kept, so the ledger also counts those of one that broke off.
@@ -91,7 +92,7 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
         added = spark.read.parquet(attempts).select("batch_key", "pos").distinct()
         per_batch = added.groupBy("batch_key").agg(F.count(F.lit(1)).alias("inserted"))
     elif mode == "append":
-        table.append(rows)
+        table.append(rows, load=run)
         new = verdicts.where("passed")
         per_batch = new.select("batch_key", F.col("records").alias("inserted"))
     else:
@@ -114,6 +115,8 @@ def ingest(contract: FeedContract, landings: DataFrame, records: DataFrame, tabl
     attempted = verdicts.where("passed").agg(F.sum("records")).first()[0] or 0
     inserted = attempted if mode == "append" else new.count()
     current = table.read().count()
+    if mode == "append":
+        previous = current - inserted
     counts = LoadCounts(contract.table_name, previous, int(attempted), int(inserted), current)
     return IngestResult(verdicts, counts, parsed, new if mode == "keyed" else None)
 

@@ -67,7 +67,8 @@ def generation_gap_days(generation: DataFrame) -> DataFrame:
     """``(respondent, period)`` for each day of the table's span with no row of that respondent.
 
     Gaps come from consecutive reporting days per respondent, with the table's first and last
-    day as outer bounds; a respondent's group holds at most one row per day of the span.
+    day as outer bounds; a respondent's group holds at most one row per day of the span. One whose
+    rows have no day misses them all.
     """
     days = generation.select("respondent", "period").where(F.col("period").isNotNull()).distinct()
     first = generation.agg(F.min("period")).scalar()
@@ -82,7 +83,9 @@ def generation_gap_days(generation: DataFrame) -> DataFrame:
         "respondent", first.alias("lo"), F.date_sub("period", 1).alias("hi"))
     tail = marked.where(F.col("next").isNull() & (F.col("period") < last)).select(
         "respondent", F.date_add("period", 1).alias("lo"), last.alias("hi"))
-    gaps = inner.unionByName(head).unionByName(tail)
+    undated = generation.groupBy("respondent").agg(F.max("period").alias("latest")).where("latest is null").select(
+        "respondent", first.alias("lo"), last.alias("hi"))
+    gaps = inner.unionByName(head).unionByName(tail).unionByName(undated)
     return gaps.select("respondent", F.explode(F.sequence("lo", "hi")).alias("period"))
 
 

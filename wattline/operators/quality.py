@@ -87,7 +87,7 @@ def _gate_checks(contract: FeedContract) -> list[tuple[str, str | None, Column,
     """(check, field, actual, passed) in gate order."""
     records = F.col("records")
     out = [
-        ("present", None, records, (F.col("http_status") == 200) & (records > 0)),
+        ("present", None, records, F.col("http_status").eqNullSafe(200) & (records > 0)),
         ("parse", None, F.col("unparseable"), F.col("unparseable") == 0),
     ]
     for i, name in enumerate(contract.fields):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
-from wattline.operators import followup, inventory, quality, repair
+from wattline.operators import followup, inventory, quality, repair, summaries
 from wattline.operators.ingest import ingest, mapped_passing, stage, summary_frame
 from wattline.operators.loads import touched_months
 from wattline.operators.marts import refresh_months, write_months
@@ -146,6 +146,27 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     return followup.revision_history(*landed, _loaded_generation(t, *landed))
 
 
+def values_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every value a daily reading had, and when it was the newest known one."""
+    return followup.values_as_known(mapped_passing(DAILY, *_verdicts(TableSet(spark, root), DAILY)))
+
+
+def reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of loaded generation far outside the usual range of their series."""
+    t = TableSet(spark, root)
+    return summaries.outliers(settle(_loaded_generation(t, *_verdicts(t, DAILY)), "loaded_generation"))
+
+
+def respondents_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct respondents from any month to any later one, from one kept summary per day."""
+    by_day = settle(summaries.respondents_by_day(parse_records(TableSet(spark, root).fuel_records)), "respondents_by_day")
+    months = F.array_sort(F.collect_set(F.trunc("period", "month")))
+    pairs = by_day.agg(months.alias("m")).select("m", F.explode("m").alias("first_day")).select(
+        "first_day", F.explode(F.filter("m", lambda x: x >= F.col("first_day"))).alias("last_month"))
+    found = summaries.respondents_within(by_day, pairs.select("first_day", F.last_day("last_month").alias("last_day")))
+    return found.select(F.col("first_day").alias("first_month"), F.trunc("last_day", "month").alias("last_month"), "respondents")
+
+
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     landings, parsed, verdicts = _verdicts(t, DAILY)

@@ -83,3 +83,7 @@ def backfill_missing_days(spark: SparkSession, root: str, start=None, end=None)
 
 def run_health(spark: SparkSession, root: str) -> DataFrame:
     return incremental.run_health(TableSet(spark, root).runs)
+
+
+def overlapping_runs(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.overlapping_runs(TableSet(spark, root).runs)

@@ -34,7 +34,8 @@ class StoredTable:
     """A Parquet table partitioned by ``period_month`` that grows by appends.
 
     ``seed`` optionally names read-only Parquet holding history loaded elsewhere; new rows go to
-    ``location`` only, so history is never copied or rewritten. Reads see both.
+    ``location`` only, so history is never copied or rewritten. Reads see both. Each named load has a
+    folder ``load=<name>`` of its own there, so running it again replaces what it had appended.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
@@ -49,7 +50,7 @@ class StoredTable:
     def ensure(self) -> None:
         """Create the table if it is absent (``CREATE TABLE IF NOT EXISTS``)."""
         empty = self.spark.createDataFrame([], self.schema)
-        empty.write.mode("ignore").partitionBy(*self.partition_by).parquet(self.location)
+        empty.write.mode("ignore").partitionBy(*self.partition_by).parquet(f"{self.location}/load=any")
 
     def read_new(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.location)
@@ -80,11 +81,14 @@ class StoredTable:
         partitions are split by size."""
         return df.select(*[f.name for f in self.schema.fields]).hint("rebalance", *self.partition_by)
 
-    def append(self, df: DataFrame) -> None:
-        self._by_partition(df).write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
+    def append(self, df: DataFrame, load: str | None = None) -> None:
+        """Add rows. Those of a ``load`` take the place of what a load of that name added before."""
+        (self._by_partition(df).write.mode("overwrite" if load else "append").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_by).parquet(f"{self.location}/load={load or 'any'}"))
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table; the seed is dropped from reads."""
-        (self._by_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*self.partition_by).parquet(self.location))
+        placed = df.select(*[f.name for f in self.schema.fields], F.lit("any").alias("load")).hint("rebalance", *self.partition_by)
+        (placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("load", *self.partition_by).parquet(self.location))
         self.seed = None
