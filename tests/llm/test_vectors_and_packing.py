@@ -117,6 +117,19 @@ def test_sequences_have_no_gaps_and_keep_all_tokens(spark):
     assert dict(ids) == {k: [*x.tolist(), 0] for (k, _), x in zip(docs, packing.WordTokens().encode([t for _, t in docs]))}
 
 
+def test_near_duplicates_go_by_row(spark):
+    rng = random.Random(9)
+    text = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 99)}" for _ in range(400))
+    one, other, third = text(), text(), text()
+    # One text changed in its last word, one repeated row, one doc_id with two texts, one row without any.
+    rows = [(5, one), (3, one + " end"), (9, other), (9, other), (9, third), (12, third), (None, other), (20, text())]
+    docs = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id bigint, text string, row_key int")
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    left = stage(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted([(3, one + " end"), (9, other), (9, third), rows[-1]])
+
+
 def test_pipeline_keeps_clean_documents(spark):
     rng = random.Random(8)
     vocabulary = ["sun", "rain", "river", "stone", "bird", "tree", "night", "road", "glass", "paper", "field", "cloud"]

@@ -24,8 +24,6 @@ FILTERS = 16
 SAMPLE_PER_LANGUAGE = 1_000
 PIECE_CHARS = 1_024
 UNKNOWN = "und"
-#: A text whose best language scores less has no recognised language.
-LEAST_SCORE = 0.5
 
 
 @dataclass
@@ -191,18 +189,15 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         run, "doc_id bigint, lang_pred string, score double")
 
 
-def keep_recognised(docs: DataFrame, network: ByteNetwork | None, least: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language that scores ``least`` or more.
-
-    Without a network, only texts that are null or have no letter are left out.
-    """
+def keep_recognised(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a language: all but those null or without a letter."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).to_pylist()
             good = ([bool(regex.search(r"\p{L}", t or "")) for t in texts] if network is None
-                    else [score >= least for _, score in predict(texts, network)])
+                    else [name != "und" for name, _ in predict(texts, network)])
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
