@@ -20,7 +20,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a recognised language; the others are empty or hold no words."""
+    """Keep documents in a recognised language; the others are empty or hold no letter."""
     return language.keep_recognised(docs, language.fit(docs))
 
 
@@ -30,9 +30,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the smallest ``doc_id``, of each group of near duplicates."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest ``doc_id``, of several
+    texts under it the first by hash. Rows that repeat count as near duplicates too."""
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    near = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    near = settle(near.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("rows")), "near_rows")
+    named = near.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    others = near.join(first, near.row_key == F.col("first.row_key"), "left_anti").select("row_key")
+    again = near.where("rows > 1").select("row_key")
+    kept = keyed.select("row", "row_key").join(others, "row_key", "left_anti")
+    once = kept.join(again, "row_key", "left_anti").unionByName(kept.join(again, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return once.select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
