@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import explore, marts, quality
+from wattline.operators import explore, marts, quality, series
 from wattline.session import work_dir
 from wattline.sources.tables import TableSet
 
@@ -119,6 +119,20 @@ def default_states(spark: SparkSession, root: str, start=ALL_HISTORY[0], end=ALL
     return explore.default_states(sales)
 
 
+def generation_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Write a forecast of every series for the week after the last known day, and return one for the
+    last known week, made without it, to compare with what was then reported."""
+    generation = TableSet(spark, root).fuel_generation
+    last = F.lit(generation.agg(F.max("period")).first()[0]).cast("date")
+    series.forecast(generation, last).write.parquet(f"{work_dir(spark, 'generation_forecast')}/next_week")
+    return series.forecast(generation, F.date_sub(last, series.AHEAD))
+
+
+def related_series(spark: SparkSession, root: str) -> DataFrame:
+    """The five series most like each series, to check it or to stand in for its missing readings."""
+    return series.related(TableSet(spark, root).fuel_generation)
+
+
 def dashboard_session(spark: SparkSession, root: str, start=ALL_HISTORY[0], end=ALL_HISTORY[1]) -> DataFrame:
     """One session: both slices are cached once and feed every analysis; the result lists each
     analysis with its row count and a total of its measure, as the page would render them."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA, MONTHLY, SALES_SCHEMA, FeedContract
-from wattline.operators import followup, inventory, quality, repair, summaries
+from wattline.operators import followup, inventory, quality, regions, repair, summaries, withdrawal
 from wattline.operators.ingest import ingest, mapped_passing, stage, summary_frame
 from wattline.operators.loads import touched_months
 from wattline.operators.marts import refresh_months, write_months
@@ -309,6 +309,36 @@ def sales_refresh(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def regional_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly generation less sales of every region group, each figure counted once."""
+    t = TableSet(spark, root)
+    return regions.regional_balance(t.landings, *(mapped_passing(c, *_verdicts(t, c)) for c in (DAILY, MONTHLY)))
+
+
+def load_and_withdraw(t: TableSet, runs: DataFrame, ws: str) -> tuple[DataFrame, StoredTable, StoredTable]:
+    """Load both feeds, then take back what the documents fetched by ``runs`` added. Returns a row for
+    each such document, and both stored tables."""
+    gen, sales = _tables(t.spark, t, ws)
+    taken = settle(t.landings.join(runs.select("run_id"), "run_id", "left_semi").select("feed", "batch_key", "run_id"), "taken_back")
+
+    def one(contract, records, table, mode, withdraw):
+        landings = t.landings.where(F.col("feed") == contract.feed)
+        loaded = ingest(contract, landings, records, table, ws, mode=mode, count_rows=False)
+        return withdraw(contract, landings, taken, loaded, table)
+
+    fuel, retail = _side_by_side(lambda: one(DAILY, t.fuel_records, gen, "keyed", withdrawal.withdraw_keyed),
+                                 lambda: one(MONTHLY, t.retail_records, sales, "append", withdrawal.withdraw_appended))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("withdrawn", "replaced")]
+    found = taken.where(F.col("feed").isin(*RECORDS_TABLE)).join(fuel.unionByName(retail), "batch_key", "left")
+    return found.select("feed", "batch_key", "run_id", *counts), gen, sales
+
+
+def undo_failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Take back everything that failed runs loaded into both stored tables, so that they can run again."""
+    t = TableSet(spark, root)
+    return load_and_withdraw(t, t.runs.where("state = 'failed'"), work_dir(spark, "undo_failed_runs"))[0]
+
+
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build both marts, load both feeds, then rebuild only the months that gained rows."""
     t = TableSet(spark, root)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattline.session import settle
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of an input folder, stored as ``<root>/<name>.parquet``."""
@@ -86,6 +88,20 @@ class StoredTable:
         (self._by_partition(df).write.mode("overwrite" if load else "append").option("partitionOverwriteMode", "static")
          .partitionBy(*self.partition_by).parquet(f"{self.location}/load={load or 'any'}"))
 
+    def exchange(self, gone: DataFrame, new: DataFrame, key: tuple[str, ...], months: list) -> None:
+        """Put ``new`` in the place of the rows that keyed loads added under the keys of ``gone``.
+
+        Both lie in ``months``, the only ones rewritten. Running it again gives the same table.
+        """
+        own, names = f"{self.location}/load=any", [f.name for f in self.schema.fields]
+        rows = self.spark.read.schema(self.schema).parquet(own).select(*names).where(F.col("period_month").isin(months))
+        kept = settle(rows.join(gone.select(*key), list(key), "left_anti").unionByName(new.select(*names)), "exchanged")
+        self._by_partition(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(own)
+        left = {r[0] for r in kept.select("period_month").distinct().collect()}
+        for month in set(months) - left:
+            # A dynamic overwrite leaves months without new rows as they were.
+            kept.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(f"{own}/period_month={month}")
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table; the seed is dropped from reads."""
         placed = df.select(*[f.name for f in self.schema.fields], F.lit("any").alias("load")).hint("rebalance", *self.partition_by)
