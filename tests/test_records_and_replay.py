@@ -9,7 +9,9 @@ import pytest
 
 from wattline.contracts import DAILY, GENERATION_SCHEMA
 from wattline.functions import safe_ratio
-from wattline.operators.ingest import ingest
+from wattline.operators.ingest import ingest, stage
+from wattline.operators.normalize import normalize
+from wattline.operators.quality import record_checks
 from wattline.plans import feeds
 from wattline.session import work_dir
 from wattline.sources import feed_api
@@ -111,3 +113,15 @@ def test_running_twice_doubles_nothing(spark, sf001):
     assert counts[0] == counts[2] == t.landings.where("feed = 'daily_fuel'").count()
     files = table.read_new().inputFiles()
     assert len(files) <= 3 * table.read_new().select("period_month").distinct().count() + 1
+
+
+def test_staged_records_equal_checks_and_mapping_of_their_fields(spark):
+    # Made up for the test: odd numbers, days and field sets.
+    values = ["1.200", "-0", "1e3", "9" * 1200, "01", '" 7 "', '"x"', '""', "null", "12"]
+    texts = [f'{{"period":"{day}","respondent":"R","value" : {v}}}' for day in ("2024-02-30", "2024-02-03", "") for v in values]
+    parsed = parse_records(spark.createDataFrame([("k", i, t) for i, t in enumerate(texts)], "batch_key string, pos bigint, record string"))
+    kept = parsed.select("batch_key", "pos", "record", "parse_ok", "fields", *record_checks(DAILY))
+    want = normalize(DAILY, kept, keep=tuple(c for c in kept.columns if c != "fields"))
+    staged = stage(DAILY, parsed)
+    assert staged.columns == want.columns and _counted(staged) == _counted(want)
+    assert {len(r.fields["value"]) for r in parsed.where("pos = 3").collect()} == {1200}
