@@ -14,7 +14,7 @@ from wattline.operators.normalize import normalize
 from wattline.operators.quality import record_checks
 from wattline.plans import feeds
 from wattline.session import work_dir
-from wattline.sources import feed_api
+from wattline.sources import feed_api, records
 from wattline.sources.landing import document_rows, land_document_rows
 from wattline.sources.records import parse_records
 from wattline.sources.tables import StoredTable, TableSet
@@ -38,6 +38,13 @@ def test_record_texts_are_parsed_exactly(spark):
     assert {texts[r.pos]: r.fields for r in rows.collect()} == RECORDS
 
 
+def test_a_task_compares_a_bounded_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 10, raising=False)
+    rows = spark.range(500).selectExpr("cast(id % 50 as string) as batch_key", "id div 100 as pos", "'{}' as record")
+    found = records.records_of(rows)
+    assert found.rdd.getNumPartitions() == 50 and found.count() == 250
+
+
 def test_ratio_is_rounded_once(spark):
     rows = [("6000000000000.00000", "0.01000"), ("1.00000", "3.00000"), ("-0.00005", "1.00000"), ("1.00000", "0.00000"),
             ("9999999999999.99999", "0.00001"), ("7.00000", None), ("6000000000.00000", "0.00001"), ("599999999999.99994", "0.00100")]
