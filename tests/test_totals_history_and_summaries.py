@@ -16,7 +16,7 @@ from wattline.contracts import DAILY, MONTHLY, SALES_SCHEMA
 from wattline.operators import followup, incremental, inventory, quality, subtotals, summaries
 from wattline.operators.ingest import ingest
 from wattline.plans import feeds, history
-from wattline.session import work_dir
+from wattline.session import settle, work_dir
 from wattline.sources.records import parse_records
 from wattline.sources.tables import StoredTable, TableSet
 
@@ -56,6 +56,21 @@ def test_subtotals_are_the_sums_that_fit(spark):
     assert subtotals.subtotals(_readings(spark, series).limit(0)).count() == 0
 
 
+def test_subtotals_are_found_without_writing_pairs(spark, monkeypatch):
+    rng = random.Random(2)
+    series = {f"M{k:02}": [rng.randint(1, 900) for _ in range(5)] for k in range(60)}
+    series |= {f"copy {k}": series["M00"] for k in range(9)}
+    series |= {f"total {k}": [sum(x) for x in zip(series["M00"], series["M01"], series["M02"])] for k in range(6)}
+    written = []
+    monkeypatch.setattr(subtotals, "settle", lambda df, name: written.append(df.count()) or settle(df, name))
+    monkeypatch.setattr(subtotals, "PAIRS_AT_A_TIME", 20)
+    found = defaultdict(set)
+    for total, part in subtotals.subtotals(_readings(spark, series)).collect():
+        found[total].add(part)
+    assert found == {f"total {k}": {"M00", "M01", "M02"} for k in range(6)}
+    assert max(written) < 2 * len(series)
+
+
 def _overlaps(runs):
     end = lambda r: r["end_ts"] or dt.datetime.max
     active = [r for r in runs if (r["end_ts"] > r["start_ts"] if r["end_ts"] else r["state"] == "running")]
