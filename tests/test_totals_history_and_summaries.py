@@ -71,6 +71,11 @@ def test_subtotals_are_found_without_writing_pairs(spark, monkeypatch):
     assert max(written) < 2 * len(series)
 
 
+def test_revision_history_reads_each_table_once(spark, capsys):
+    feeds.revision_history(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") <= 4
+
+
 def _overlaps(runs):
     end = lambda r: r["end_ts"] or dt.datetime.max
     active = [r for r in runs if (r["end_ts"] > r["start_ts"] if r["end_ts"] else r["state"] == "running")]

@@ -63,13 +63,21 @@ def unloaded_days(runs: DataFrame, landings: DataFrame, verdicts: DataFrame) ->
                        F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"), reason.alias("reason"))
 
 
-def revision_history(landings: DataFrame, parsed: DataFrame, verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per stored generation key, the documents and values that offered it, and whether the newest is stored."""
+def revision_history(landings: DataFrame, parsed: DataFrame, verdicts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per generation key, the documents and values that offered it, and whether the newest is stored.
+
+    ``stored`` is the table before the load; a key that it lacks gets its first offer, as in the load. All that is
+    asked of the offers comes from one aggregation, so they are sent once.
+    """
     key = list(DAILY.stored_key)
+    offer = F.struct("fetched_at", "batch_key", "pos", "value")
+    # A passing document holds a key once, so offers are as many as documents.
     offers = mapped_passing(DAILY, landings, parsed, verdicts).groupBy(*key).agg(
-        F.count_distinct("batch_key").alias("documents"), F.size(F.collect_set("value")).cast("bigint").alias("distinct_values"),
-        F.max_by("value", F.struct("fetched_at", "batch_key", "pos")).alias("newest_value"))
-    rows = loaded.select(*key, F.col("value").alias("stored_value")).join(offers, key, "left")
+        F.count("*").alias("documents"), F.size(F.collect_set("value")).cast("bigint").alias("distinct_values"),
+        F.min(offer).alias("first"), F.max(offer).alias("newest"))
+    rows = (stored.select(*key, F.struct("value").alias("stored")).join(offers, key, "full")
+            .withColumn("stored_value", F.when(F.col("stored").isNull(), F.col("first.value")).otherwise(F.col("stored.value")))
+            .withColumn("newest_value", F.col("newest.value")))
     newest = F.col("documents").isNull() | F.coalesce(F.col("stored_value") == F.col("newest_value"), F.lit(False))
     return rows.select(*key, "stored_value", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("documents", "distinct_values")],
                        "newest_value", newest.alias("newest_stored"))
