@@ -76,6 +76,11 @@ def test_revision_history_reads_each_table_once(spark, capsys):
     assert capsys.readouterr().out.count("FileScan parquet") <= 4
 
 
+def test_records_staged_for_a_preview_are_written_without_their_texts(spark):
+    _, staged, _ = feeds._verdicts(TableSet(spark, data_dir("sf0.001")), DAILY)
+    assert "value" in staged.columns and "record" not in staged.columns
+
+
 def _overlaps(runs):
     end = lambda r: r["end_ts"] or dt.datetime.max
     active = [r for r in runs if (r["end_ts"] > r["start_ts"] if r["end_ts"] else r["state"] == "running")]
